@@ -19,6 +19,9 @@ from docharvest.functions.html import parse
 
 LINK = T.StructType([T.StructField("text", T.StringType()), T.StructField("href", T.StringType())])
 LINKS = T.ArrayType(LINK)
+RESOLVED_LINKS = T.ArrayType(
+    T.StructType([*LINK.fields, T.StructField("resolved", T.StringType())])
+)
 NOTES = T.ArrayType(T.StringType())
 CELL_ROWS = T.ArrayType(T.ArrayType(T.StringType()))
 COLUMN_LINK = T.StructType(
@@ -175,14 +178,22 @@ def page_links_of(html, base_url):
 # Vectorised UDFs over a text column
 
 
-def list_links(html, div_id):
-    """``array<struct<text, href>>`` per page."""
+def list_links(html, div_id, base):
+    """``array<struct<text, href, resolved>>`` per page, hrefs resolved against ``base``."""
 
-    @F.pandas_udf(LINKS)
-    def _udf(s: pd.Series) -> pd.Series:
-        return _map(lambda h: [{"text": t, "href": u} for t, u in list_links_of(h, div_id)], s)
+    @F.pandas_udf(RESOLVED_LINKS)
+    def _udf(s: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series(
+            [
+                None if h is None else [
+                    {"text": t, "href": u, "resolved": urljoin(base_url, u)} for t, u in list_links_of(h, div_id)
+                ]
+                for h, base_url in zip(s, b)
+            ],
+            dtype=object,
+        )
 
-    return _udf(html)
+    return _udf(html, base)
 
 
 def list_paragraphs(html, div_id):
