@@ -94,6 +94,22 @@ def decimal_text_to_double(c) -> Column:
     return F.when(text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), text.try_cast("double"))
 
 
+def utc_date(c) -> Column:
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_(c)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_month(c) -> Column:
+    """First day of the UTC calendar month of an instant."""
+    return F.trunc(utc_date(c), "month")
+
+
+def utc_hour(c) -> Column:
+    """An instant truncated to its UTC hour."""
+    hour = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(col_(c)) / F.lit(hour)).cast("bigint") * F.lit(hour))
+
+
 def latest_first(ts="fetched_at", tie="fetch_id"):
     """Order keys that put the newest row first (ties to the greatest id)."""
     return [F.col(ts).desc(), F.col(tie).desc()]

@@ -33,31 +33,31 @@ HIDDEN_TEXT_ELEMENTS = frozenset(("script", "style", "template"))
 class Element:
     """One element: tag, attributes, children (elements or text strings)."""
 
-    __slots__ = ("tag", "attrs", "children", "parent", "order")
+    __slots__ = ("tag", "attrs", "children", "parent", "order", "end", "doc")
 
-    def __init__(self, tag, attrs, parent, order):
+    def __init__(self, tag, attrs, parent, order, doc):
         self.tag = tag
         self.attrs = attrs
         self.children = []
         self.parent = parent
         self.order = order
+        # Descendants are doc[order:end]: the flat, document-ordered element list.
+        self.end = None
+        self.doc = doc
 
     def get(self, name, default=None):
         return self.attrs.get(name, default)
 
     def iter(self):
-        """Descendant elements in document order (self excluded), iteratively."""
-        stack = [c for c in reversed(self.children) if isinstance(c, Element)]
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(c for c in reversed(node.children) if isinstance(c, Element))
+        """Descendant elements in document order (self excluded)."""
+        return iter(self.doc[self.order:self.end])
 
     def find_all(self, tags, **attrs):
         if isinstance(tags, str):
             tags = (tags,)
-        for node in self.iter():
-            if node.tag in tags and all(node.attrs.get(k) == v for k, v in attrs.items()):
+        items = tuple(attrs.items())
+        for node in self.doc[self.order:self.end]:
+            if node.tag in tags and all(node.attrs.get(k) == v for k, v in items):
                 yield node
 
     def find(self, tags, **attrs):
@@ -85,15 +85,15 @@ class Element:
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Element("[document]", {}, None, 0)
-        self.stack = [self.root]
         self.elements = []
+        self.root = Element("[document]", {}, None, 0, self.elements)
+        self.stack = [self.root]
         self.hidden = 0
 
     def _open(self, tag, attrs):
         attrs = {k: ("" if v is None else v) for k, v in attrs}
         parent = self.stack[-1]
-        node = Element(tag, attrs, parent, len(self.elements) + 1)
+        node = Element(tag, attrs, parent, len(self.elements) + 1, self.elements)
         parent.children.append(node)
         self.elements.append(node)
         return node
@@ -101,23 +101,33 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         node = self._open(tag, attrs)
         if tag in VOID_ELEMENTS:
+            node.end = node.order
             return
         self.stack.append(node)
         if tag in HIDDEN_TEXT_ELEMENTS:
             self.hidden += 1
 
     def handle_startendtag(self, tag, attrs):
-        self._open(tag, attrs)
+        node = self._open(tag, attrs)
+        node.end = node.order
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                for node in self.stack[i:]:
+        stack = self.stack
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i].tag == tag:
+                end = len(self.elements)
+                for node in stack[i:]:
+                    node.end = end
                     if node.tag in HIDDEN_TEXT_ELEMENTS:
                         self.hidden -= 1
-                del self.stack[i:]
+                del stack[i:]
                 return
 
+    def finish(self):
+        end = len(self.elements)
+        for node in self.stack:
+            node.end = end
+
     def handle_data(self, data):
         if data and not self.hidden:
             self.stack[-1].children.append(data)
@@ -138,12 +148,17 @@ class Document:
             # The tokenizer gives up on some broken markup; keep the tree
             # built so far, as a browser keeps what it has rendered.
             pass
+        builder.finish()
         self.root = builder.root
         self.elements = builder.elements
 
     def find(self, tags, **attrs):
         return self.root.find(tags, **attrs)
 
+    def by_id(self, value):
+        """First element of any tag whose id is ``value``."""
+        return next((e for e in self.elements if e.attrs.get("id") == value), None)
+
     def find_all(self, tags, **attrs):
         return self.root.find_all(tags, **attrs)
 

@@ -1,6 +1,6 @@
 """Record extraction from a table of pages.
 
-Each extractor is a vectorised (Arrow) UDF that parses a page once and
+Each extractor is an Arrow UDF that parses a page once and
 returns all of its records as one array; Spark explodes the array and does
 all further work natively.  Page order survives as explicit position
 columns assigned while the page is still one row.  Call the UDF inside the
@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from urllib.parse import urldefrag, urljoin, urlsplit
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from docharvest.functions.html import parse
 
@@ -44,10 +45,6 @@ CONTAINER = T.StructType([T.StructField("found", T.BooleanType()), T.StructField
 PAGE_LINK = T.StructType([T.StructField("url", T.StringType()), T.StructField("host", T.StringType())])
 
 
-def _map(fn, series: pd.Series) -> pd.Series:
-    return pd.Series([None if v is None else fn(v) for v in series], dtype=object)
-
-
 # ---------------------------------------------------------------------------
 # Per-page helpers (plain Python over one parsed page)
 
@@ -139,7 +136,7 @@ def container_table_of(html, div_id):
 def section_links_of(html, section_id):
     """Anchors with an href under ``ul li`` inside the first element with ``id``."""
     doc = parse(html)
-    section = next((e for e in doc.elements if e.attrs.get("id") == section_id), None)
+    section = doc.by_id(section_id)
     if section is None:
         return ("section_not_found", None)
     items = []
@@ -175,98 +172,75 @@ def page_links_of(html, base_url):
 
 
 # ---------------------------------------------------------------------------
-# Vectorised UDFs over a text column
+# Arrow UDFs over a text column: Arrow batches in, Arrow arrays out, built
+# directly by pyarrow (no pandas round trip for the nested results).
+
+
+def _arrow_udf(return_type, fn):
+    """An Arrow UDF applying ``fn`` to each non-NULL value of its argument columns."""
+    arrow_type = to_arrow_type(return_type)
+
+    @F.arrow_udf(return_type)
+    def _udf(*cols: pa.Array) -> pa.Array:
+        values = zip(*(c.to_pylist() for c in cols))
+        return pa.array([None if v[0] is None else fn(*v) for v in values], type=arrow_type)
+
+    return _udf
 
 
 def list_links(html, div_id, base):
     """``array<struct<text, href, resolved>>`` per page, hrefs resolved against ``base``."""
 
-    @F.pandas_udf(RESOLVED_LINKS)
-    def _udf(s: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series(
-            [
-                None if h is None else [
-                    {"text": t, "href": u, "resolved": urljoin(base_url, u)} for t, u in list_links_of(h, div_id)
-                ]
-                for h, base_url in zip(s, b)
-            ],
-            dtype=object,
-        )
+    def fn(h, base_url):
+        return [{"text": t, "href": u, "resolved": urljoin(base_url, u)} for t, u in list_links_of(h, div_id)]
 
-    return _udf(html, base)
+    return _arrow_udf(RESOLVED_LINKS, fn)(html, base)
 
 
 def list_paragraphs(html, div_id):
     """``array<string>`` of notes per page, NULL when the list is missing."""
-
-    @F.pandas_udf(NOTES)
-    def _udf(s: pd.Series) -> pd.Series:
-        return _map(lambda h: list_paragraphs_of(h, div_id), s)
-
-    return _udf(html)
+    return _arrow_udf(NOTES, lambda h: list_paragraphs_of(h, div_id))(html)
 
 
 def column_links(html, column=1):
-    @F.pandas_udf(T.ArrayType(COLUMN_LINK))
-    def _udf(s: pd.Series) -> pd.Series:
-        return _map(
-            lambda h: [dict(zip(("row_pos", "link_pos", "href", "error"), r)) for r in column_links_of(h, column)],
-            s,
-        )
+    """``array<struct<row_pos, link_pos, href, error>>`` of the first table's link column."""
+
+    def fn(h):
+        return [dict(zip(("row_pos", "link_pos", "href", "error"), r)) for r in column_links_of(h, column)]
 
-    return _udf(html)
+    return _arrow_udf(T.ArrayType(COLUMN_LINK), fn)(html)
 
 
 def heading_tables(html, ids, tags=("h3", "h4")):
+    """``array<struct<section, section_pos, rows>>``: one table per found section id."""
     ids, tags = list(ids), tuple(tags)
 
-    @F.pandas_udf(T.ArrayType(SECTION_TABLE))
-    def _udf(s: pd.Series) -> pd.Series:
-        return _map(
-            lambda h: [
-                {"section": sec, "section_pos": pos, "rows": rows} for sec, pos, rows in heading_tables_of(h, ids, tags)
-            ],
-            s,
-        )
+    def fn(h):
+        return [{"section": sec, "section_pos": pos, "rows": rows} for sec, pos, rows in heading_tables_of(h, ids, tags)]
 
-    return _udf(html)
+    return _arrow_udf(T.ArrayType(SECTION_TABLE), fn)(html)
 
 
 def container_table(html, div_id):
-    @F.pandas_udf(CONTAINER)
-    def _udf(s: pd.Series) -> pd.DataFrame:
-        res = [container_table_of(h, div_id) if h is not None else (False, None) for h in s]
-        return pd.DataFrame({"found": [r[0] for r in res], "rows": [r[1] for r in res]})
+    """``struct<found, rows>`` for the first table inside ``div#div_id``."""
 
-    return _udf(html)
+    def fn(h):
+        found, rows = container_table_of(h, div_id)
+        return {"found": found, "rows": rows}
 
+    return _arrow_udf(CONTAINER, fn)(html)
 
-def section_links(html, section_id):
-    @F.pandas_udf(CATALOG)
-    def _udf(s: pd.Series) -> pd.DataFrame:
-        res = [section_links_of(h, section_id) if h is not None else ("section_not_found", None) for h in s]
-        return pd.DataFrame(
-            {
-                "error": [r[0] for r in res],
-                "items": [None if r[1] is None else [{"text": t, "href": u} for t, u in r[1]] for r in res],
-            }
-        )
-
-    return _udf(html)
 
+def section_links(html, section_id):
+    """``struct<error, items>``: catalog anchors, or ``section_not_found``."""
 
-def page_links(html, url):
-    @F.pandas_udf(T.ArrayType(PAGE_LINK))
-    def _udf(h: pd.Series, u: pd.Series) -> pd.Series:
-        return pd.Series(
-            [None if x is None else [{"url": a, "host": b} for a, b in page_links_of(x, y)] for x, y in zip(h, u)],
-            dtype=object,
-        )
+    def fn(h):
+        error, items = section_links_of(h, section_id)
+        return {"error": error, "items": None if items is None else [{"text": t, "href": u} for t, u in items]}
 
-    return _udf(html, url)
+    return _arrow_udf(CATALOG, fn)(html)
 
 
-@F.pandas_udf(T.StringType())
-def resolve_url(base: pd.Series, href: pd.Series) -> pd.Series:
-    """Standard relative-URL resolution of ``href`` against ``base``."""
-    return pd.Series([None if b is None or h is None else urljoin(b, h) for b, h in zip(base, href)], dtype=object)
+def page_links(html, url):
+    """``array<struct<url, host>>`` of every link on the page, resolved, fragment removed."""
+    return _arrow_udf(T.ArrayType(PAGE_LINK), lambda h, u: [{"url": a, "host": b} for a, b in page_links_of(h, u)])(html, url)

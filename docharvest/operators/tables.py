@@ -49,6 +49,16 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={version}")
 
 
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a table at ``path`` (a shared folder) and read it back.
+
+    Cuts lineage in one job; a lost executor later re-reads the table
+    instead of recomputing the plan.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def keep_latest(rows: DataFrame, keys, order) -> DataFrame:
     """One row per key: the row with the greatest ``order`` struct."""
     keys = list(keys)

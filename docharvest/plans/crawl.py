@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docharvest.functions.columns import decode_body, is_success
+from docharvest.functions.columns import decode_body, is_success, utc_date
 from docharvest.operators.tables import upsert
 from docharvest.session import run_dir
 from docharvest.sources.fetches import failure_reason, latest_by
@@ -135,7 +135,7 @@ def site_fetch_health(spark: SparkSession, root: str) -> DataFrame:
     rows = distinct_fetches(
         fetches.select("fetch_id", "site_id", "fetched_at", "status", "elapsed_ms", F.col("content").isNotNull().alias("has_body")),
         ["fetch_id", "site_id", "fetched_at", "status", "elapsed_ms", "has_body"],
-    ).withColumn("day", F.to_date("fetched_at"))
+    ).withColumn("day", utc_date("fetched_at"))
     status = F.col("status")
     counts = rows.groupBy("site_id", "day").agg(
         F.count("*").alias("fetches"),

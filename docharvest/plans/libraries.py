@@ -109,17 +109,18 @@ def runtime_libraries(spark: SparkSession, root: str) -> DataFrame:
 def container_table_libraries(spark: SparkSession, root: str, div_id=CONTAINER_DIV_ID) -> DataFrame:
     """Library pairs of the first table inside ``div#div_id``; a page without one gives an error row."""
     pages = runtime_pages(spark, root).select("site_id", "url", extract.container_table("text", div_id).alias("t"))
-    found = pages.where("t.found").select(
-        "site_id", "url", F.posexplode(table_pairs(F.col("t.rows"))).alias("pos", "p")
-    ).select(
-        "site_id", "url", F.col("pos").cast("int").alias("pos"), F.col("p.library").alias("library"),
-        F.col("p.version").alias("version"), F.lit(None).cast("string").alias("error"),
+    found = F.transform(
+        table_pairs(F.col("t.rows")),
+        lambda p: F.struct(p["library"].alias("library"), p["version"].alias("version"), F.lit(None).cast("string").alias("error")),
     )
-    missing = pages.where(~F.col("t.found")).select(
-        "site_id", "url", F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("library"),
-        F.lit(None).cast("string").alias("version"), F.lit("not_found").alias("error"),
+    missing = F.array(F.struct(
+        F.lit(None).cast("string").alias("library"), F.lit(None).cast("string").alias("version"), F.lit("not_found").alias("error")
+    ))
+    rows = pages.select("site_id", "url", F.posexplode(F.when(F.col("t.found"), found).otherwise(missing)).alias("pos", "r"))
+    return rows.select(
+        "site_id", "url", F.when(F.col("r.error").isNull(), F.col("pos")).cast("int").alias("pos"),
+        "r.library", "r.version", "r.error",
     )
-    return found.unionByName(missing)
 
 
 def label_rows(libraries: DataFrame, marker=GPU_MARKER) -> DataFrame:

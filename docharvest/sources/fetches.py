@@ -38,16 +38,32 @@ def latest_by(df: DataFrame, keys, columns) -> DataFrame:
     return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload])
 
 
+def spread_for_parsing(pages: DataFrame, keys) -> DataFrame:
+    """Hash-spread chosen pages over at least one partition per core before parsing.
+
+    Parsing is CPU-bound Python, so the task count matters more than the
+    bytes per task.  An explicit partition count keeps adaptive execution
+    from coalescing a small shuffle into one task; on a cluster the count is
+    the larger of the core count and ``spark.sql.shuffle.partitions``.  The
+    spread is keyed by a hash of the keys, not the keys themselves, so the
+    optimizer does not drop it as a copy of the aggregate's partitioning.
+    """
+    spark = pages.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return pages.repartition(n, F.xxhash64(*keys))
+
+
 def latest_pages(fetches: DataFrame, keys="url", kinds=None, with_text=True) -> DataFrame:
     """Latest successful fetch per key, with its body decoded to text.
 
     Decoding happens after the winner is chosen, so only one body per key
-    is ever decoded.
+    is ever decoded; the winners are spread for parallel parsing.
     """
     cols = list(PAGE_COLUMNS) + (["content", "charset"] if with_text else [])
     latest = latest_by(successful(fetches, kinds).select(*cols), keys, cols)
     if with_text:
-        latest = latest.withColumn("text", decode_body()).drop("content", "charset")
+        latest = spread_for_parsing(latest, keys).withColumn("text", decode_body()).drop("content", "charset")
     return latest
 
 
