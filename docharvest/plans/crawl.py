@@ -160,3 +160,57 @@ def fetch_latency_quantiles_approx(spark: SparkSession, root: str, accuracy=1000
     return out.select(
         "site_id", "n", *[F.col("q")[i].cast("int").alias(name) for i, name in enumerate(["p50", "p90", "p99"])]
     )
+
+
+# DuckDB statements stating what the jobs above return, over the raw tables
+# registered as views under their own names.
+
+FETCH_FAILURES_SQL = """
+SELECT DISTINCT ON (fetch_id) fetch_id, site_id, url, timezone('UTC', fetched_at) AS fetched_at, status, error,
+       CASE WHEN status IS NULL THEN 'no_response'
+            WHEN status = 200 AND content IS NULL THEN 'empty_body'
+            ELSE 'http_' || status END AS reason
+FROM page_fetches
+WHERE status IS NULL OR status <> 200 OR content IS NULL
+"""
+
+SITE_FETCH_HEALTH_SQL = """
+WITH f AS (
+  SELECT DISTINCT ON (fetch_id) fetch_id, site_id, CAST(timezone('UTC', fetched_at) AS DATE) AS day,
+         status, elapsed_ms, content IS NOT NULL AS has_body
+  FROM page_fetches
+), counts AS (
+  SELECT site_id, day, count(*) AS fetches,
+         count(*) FILTER (WHERE status = 200 AND has_body) AS ok,
+         count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+         count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+         count(*) FILTER (WHERE status IS NULL) AS no_response
+  FROM f GROUP BY site_id, day
+), ranked AS (
+  SELECT site_id, day, elapsed_ms,
+         row_number() OVER (PARTITION BY site_id, day ORDER BY elapsed_ms) AS k,
+         count(*) OVER (PARTITION BY site_id, day) AS n
+  FROM f WHERE elapsed_ms IS NOT NULL
+), med AS (
+  SELECT site_id, day, min(elapsed_ms) AS median_elapsed_ms FROM ranked WHERE 2 * k >= n GROUP BY site_id, day
+)
+SELECT c.site_id, c.day, fetches, ok, client_errors, server_errors, no_response,
+       CAST(median_elapsed_ms AS INTEGER) AS median_elapsed_ms
+FROM counts c LEFT JOIN med USING (site_id, day)
+"""
+
+PAGE_CHANGE_LOG_SQL = """
+WITH ok AS (
+  SELECT DISTINCT ON (fetch_id) url, fetch_id, fetched_at, content FROM page_fetches
+  WHERE status = 200 AND content IS NOT NULL
+), seq AS (
+  SELECT url, fetch_id, fetched_at, content,
+         lag(fetch_id) OVER w AS prev_fetch_id, lag(fetched_at) OVER w AS prev_fetched_at,
+         lag(content) OVER w AS prev_content
+  FROM ok WINDOW w AS (PARTITION BY url ORDER BY fetched_at, fetch_id)
+)
+SELECT url, fetch_id, timezone('UTC', fetched_at) AS fetched_at, prev_fetch_id,
+       timezone('UTC', prev_fetched_at) AS prev_fetched_at,
+       CAST(octet_length(content) - octet_length(prev_content) AS BIGINT) AS bytes_delta
+FROM seq WHERE prev_fetch_id IS NOT NULL AND content <> prev_content
+"""

@@ -119,3 +119,35 @@ def fetch_targets(spark: SparkSession, root: str, transport=None, timeout=10.0,
     fetched = fetch_urls(read_table(spark, root, "crawl_targets"), transport=transport, timeout=timeout)
     fetched.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# DuckDB statements stating what the jobs above return, over the raw tables
+# registered as views under their own names.
+
+SNAPSHOT_NAMES_SQL = """
+SELECT target_id, site_id, url, regexp_extract(url, '[^/]*$') || '.html' AS file_name,
+       replace(regexp_extract(url, '[^/]*$') || '.html', '.html', '') AS page_key
+FROM crawl_targets
+"""
+
+PAGES_TO_FETCH_SQL = """
+WITH t AS (
+  SELECT site_id, url, regexp_extract(url, '[^/]*$') || '.html' AS file_name, min(target_id) AS first_target_id
+  FROM crawl_targets GROUP BY ALL
+)
+SELECT site_id, url, file_name, first_target_id FROM t
+WHERE NOT EXISTS (SELECT 1 FROM snapshot_files s WHERE s.site_id = t.site_id AND s.file_name = t.file_name)
+"""
+
+SNAPSHOT_NAME_COLLISIONS_SQL = """
+WITH t AS (SELECT DISTINCT site_id, url, regexp_extract(url, '[^/]*$') || '.html' AS file_name FROM crawl_targets)
+SELECT site_id, file_name, list_sort(list(url)) AS urls, CAST(count(*) AS INTEGER) AS n
+FROM t GROUP BY site_id, file_name HAVING count(*) >= 2
+"""
+
+SNAPSHOT_PAGE_KEYS_SQL = """
+SELECT path, site_id, file_name, replace(file_name, '.html', '') AS page_key,
+       starts_with(file_name, '.') OR starts_with(file_name, '_') AS hidden, length = 0 AS empty,
+       timezone('UTC', modified_at) AS modified_at
+FROM snapshot_files
+"""
