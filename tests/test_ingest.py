@@ -7,11 +7,15 @@ from docharvest.sources.http import fetch_urls
 from docharvest.sources.snapshots import list_snapshots, read_snapshots
 
 
-def transport(url, headers, timeout):
-    page = int(url.rsplit("/", 1)[1])
-    if page % 10 == 0:
-        return 404, b"missing", None
-    return 200, f"<html>page {page}</html>".encode(), "utf-8"
+def make_transport():
+    # Built inside a function so Spark ships it by value to the Python workers.
+    def transport(url, headers, timeout):
+        page = int(url.rsplit("/", 1)[1])
+        if page % 10 == 0:
+            return 404, b"missing", None
+        return 200, f"<html>page {page}</html>".encode(), "utf-8"
+
+    return transport
 
 
 def targets(spark, ids):
@@ -25,7 +29,7 @@ def run_once(spark, store, manifest, ids):
     except Exception:
         stored = spark.createDataFrame([], "site_id long, file_name string")
     plan = missing_targets(targets(spark, ids), stored)
-    fetched = fetch_urls(plan, transport=transport).where("status = 200").selectExpr(
+    fetched = fetch_urls(plan, transport=make_transport()).where("status = 200").selectExpr(
         "url", "content", "cast(null as long) as fetch_id"
     )
     return plan.count(), ingest(spark, plan, fetched, store, manifest)
@@ -47,7 +51,7 @@ def test_existing_snapshot_is_never_overwritten(spark, scratch):
     with open(os.path.join(store, "1", "3.html"), "wb") as f:
         f.write(b"kept")
     plan = missing_targets(targets(spark, [3]), spark.createDataFrame([], "site_id long, file_name string"))
-    fetched = fetch_urls(plan, transport=transport).selectExpr("url", "content", "cast(null as long) as fetch_id")
+    fetched = fetch_urls(plan, transport=make_transport()).selectExpr("url", "content", "cast(null as long) as fetch_id")
     assert ingest(spark, plan, fetched, store, f"{scratch}/m").count() == 0
     assert open(os.path.join(store, "1", "3.html"), "rb").read() == b"kept"
 

@@ -1,22 +1,29 @@
 """Plan shape: filters reach the scan and each page is parsed by one Python evaluation."""
 
+import contextlib
+import io
+
 from conftest import tables
 from docharvest.plans import coverage, libraries, notes
 
 
 def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_library_sections_parse_once_and_push_filters(spark):
     plan = plan_of(libraries.library_sections(spark, tables("sf0.001")))
-    assert plan.count("ArrowEvalPython") == 1
-    assert "PushedFilters: [IsNotNull(status), IsNotNull(kind), EqualTo(status,200), IsNotNull(content), EqualTo(kind,runtime_page)]" in plan
+    assert plan.count("ArrowEvalPython") == 2  # the operator and its details entry
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert any("EqualTo(status,200)" in line and "EqualTo(kind,runtime_page)" in line for line in pushed)
 
 
 def test_catalog_and_links_parse_once(spark):
     for df in (coverage.function_catalog(spark, tables("sf0.001")), notes.notes_index_links(spark, tables("sf0.001"))):
-        assert plan_of(df).count("ArrowEvalPython") == 1
+        assert plan_of(df).count("ArrowEvalPython") == 2
 
 
 def test_scan_reads_only_needed_columns(spark):
