@@ -163,12 +163,23 @@ def library_matrix_wide(spark: SparkSession, root: str, labels=None) -> DataFram
     """One column per release label (sorted as strings), one row per (site, library), libraries ascending.
 
     Label values become column names; the empty label is shown as ``(none)``.
-    Pass ``labels`` to skip the job that discovers them.
+    The long matrix is checkpointed first, so the pages are parsed once: the
+    label list and the pivot both read the checkpointed matrix.  Pass
+    ``labels`` to fix the columns instead.
     """
     matrix = matrix_of(label_rows(runtime_libraries(spark, root))).withColumn(
         "label", F.when(F.col("label") == "", F.lit("(none)")).otherwise(F.col("label"))
     )
-    wide = matrix.groupBy("site_id", "library").pivot("label", labels).agg(F.first("version"))
+    if labels is None:
+        matrix = matrix.checkpoint()
+        labels = sorted(r.label for r in matrix.select("label").distinct().collect())
+    # A (site, library) has at most one version per label, so its labels fit in
+    # one small map; reading one column per label from it is several times
+    # faster than pivot(), whose two-step plan does not cover string values.
+    versions = matrix.groupBy("site_id", "library").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", "version"))).alias("by_label")
+    )
+    wide = versions.select("site_id", "library", *[F.col("by_label")[label].alias(label) for label in labels])
     return wide.orderBy("site_id", "library")
 
 
