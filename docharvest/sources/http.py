@@ -1,8 +1,10 @@
 """HTTP fetching of URL tables, distributed over executors.
 
-URLs are deduplicated, spread by host (so one partition holds a host's
-requests and bounds its request rate) and fetched inside ``mapInPandas``,
-one transport per partition.  Each response becomes a row; failures are
+URLs are deduplicated, spread by host and a hash of the URL into
+``slots_per_host`` slots (so at most that many tasks talk to one host at a
+time, while a host with a large share of the URLs is still split over
+several tasks), and fetched inside ``mapInPandas``, one transport per
+partition.  Each response becomes a row; failures are
 rows with ``status`` NULL and an ``error`` text, never exceptions.
 
 A transport is any picklable callable ``(url, headers, timeout) ->
@@ -56,15 +58,18 @@ def _fetch_partition(transport, headers, timeout, secret_words):
     return run
 
 
-def fetch_urls(urls: DataFrame, transport=None, headers=None, timeout=30.0, partitions=None, secrets=()) -> DataFrame:
+def fetch_urls(urls: DataFrame, transport=None, headers=None, timeout=30.0, partitions=None, secrets=(),
+               slots_per_host=4) -> DataFrame:
     """Fetch every distinct ``url`` of ``urls``; one row per URL with status, body, charset and error.
 
     ``headers`` may carry credentials; they are sent but never stored, and
-    ``secrets`` are masked in error texts.
+    ``secrets`` are masked in error texts.  ``slots_per_host`` bounds how
+    many partitions (and so concurrent tasks) share one host.
     """
     distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
     host = F.coalesce(F.try_parse_url(F.col("url"), F.lit("HOST")), F.lit(""))
-    spread = distinct.repartition(partitions, host) if partitions else distinct.repartition(host)
+    slot = F.pmod(F.xxhash64("url"), F.lit(max(1, int(slots_per_host))))
+    spread = distinct.repartition(partitions, host, slot) if partitions else distinct.repartition(host, slot)
     fn = _fetch_partition(transport or urllib_transport, dict(headers or {}), timeout, tuple(secrets))
     return spread.mapInPandas(fn, FETCHED_SCHEMA)
 
