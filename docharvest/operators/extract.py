@@ -177,7 +177,13 @@ def page_links_of(html, base_url):
 
 
 def _arrow_udf(return_type, fn):
-    """An Arrow UDF applying ``fn`` to each non-NULL value of its argument columns."""
+    """An Arrow UDF applying ``fn`` to each non-NULL value of its argument columns.
+
+    Marked nondeterministic so the optimizer never copies it: a filter on
+    its result (written, or inferred from an ``explode``) would otherwise be
+    pushed below a repartition with its own copy of the call, parsing every
+    page twice and the first time before the pages are spread.
+    """
     arrow_type = to_arrow_type(return_type)
 
     @F.arrow_udf(return_type)
@@ -185,7 +191,7 @@ def _arrow_udf(return_type, fn):
         values = zip(*(c.to_pylist() for c in cols))
         return pa.array([None if v[0] is None else fn(*v) for v in values], type=arrow_type)
 
-    return _udf
+    return _udf.asNondeterministic()
 
 
 def list_links(html, div_id, base):

@@ -196,17 +196,31 @@ def library_version_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gpu_cpu_version_mismatch(spark: SparkSession, root: str, marker=GPU_MARKER) -> DataFrame:
-    """Libraries whose GPU-section version differs from the version under the base label."""
+    """Libraries whose GPU-section version differs from the version under the base label.
+
+    One pass over the matrix: every row stands as the base-label row of its
+    own label and, when the label ends in the GPU suffix, also as the GPU
+    row of the label without it.  Grouping by (site, library, base) then
+    meets each GPU row with its base-label row, if any, without a self join.
+    """
     matrix = matrix_of(label_rows(runtime_libraries(spark, root)))
     suffix = f"-{marker}"
-    gpu = matrix.where(F.col("label").endswith(suffix)).select(
-        "site_id", "library",
-        F.expr(f"substring(label, 1, length(label) - {len(suffix)})").alias("base"),
-        F.col("version").alias("gpu_version"),
+    stripped = F.expr(f"substring(label, 1, length(label) - {len(suffix)})")
+    roles = F.filter(
+        F.array(
+            F.struct(F.lit(False).alias("gpu"), F.col("label").alias("base")),
+            F.when(F.col("label").endswith(suffix), F.struct(F.lit(True).alias("gpu"), stripped.alias("base"))),
+        ),
+        lambda r: r.isNotNull() & r["base"].isNotNull(),
+    )
+    rows = matrix.select("site_id", "library", "version", F.inline(roles))
+    pairs = rows.groupBy("site_id", "library", "base").agg(
+        F.count_if("gpu").alias("gpu_rows"), F.count_if(~F.col("gpu")).alias("cpu_rows"),
+        F.max(F.when(F.col("gpu"), F.col("version"))).alias("gpu_version"),
+        F.max(F.when(~F.col("gpu"), F.col("version"))).alias("cpu_version"),
     )
-    cpu = matrix.select("site_id", "library", F.col("label").alias("base"), F.col("version").alias("cpu_version"))
-    joined = gpu.join(cpu, ["site_id", "library", "base"])
-    return joined.where(~F.col("cpu_version").eqNullSafe(F.col("gpu_version"))).select(
+    both = (F.col("gpu_rows") > 0) & (F.col("cpu_rows") > 0)
+    return pairs.where(both & ~F.col("cpu_version").eqNullSafe(F.col("gpu_version"))).select(
         "site_id", "library", "base", "cpu_version", "gpu_version"
     )
 

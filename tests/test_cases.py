@@ -176,3 +176,32 @@ def test_missing_catalog_section_is_an_error_row(spark):
     page = spark.createDataFrame([(1, "https://e.org/f", "<p>moved</p>")], "site_id long, url string, text string")
     rows = catalog_from_pages(page, "builtin-function-list").collect()
     assert [(r.pos, r.function_name, r.error) for r in rows] == [(None, None, "section_not_found")]
+
+
+def catalog_page(names):
+    items = "".join(f"<li><a href='/f/{n}'>{n} function</a></li>" for n in names)
+    return f"<section id='builtin-function-list'><ul>{items}</ul></section>".encode()
+
+
+def test_catalog_drift_between_consecutive_fetches(spark):
+    from docharvest.plans.coverage import catalog_versions, drift_of
+
+    t = lambda d: datetime.datetime(2024, 1, d, tzinfo=datetime.timezone.utc)
+    url = "https://e.org/functions"
+    rows = [
+        (1, 1, url, "function_catalog", t(1), 200, catalog_page(["abs", "cos"]), "utf-8"),
+        (2, 1, url, "function_catalog", t(3), 200, catalog_page(["abs", "sin", "sin"]), "utf-8"),
+        (2, 1, url, "function_catalog", t(3), 200, catalog_page(["abs", "sin", "sin"]), "utf-8"),  # a copy
+        (3, 1, url, "function_catalog", t(2), 200, b"<p>moved</p>", "utf-8"),  # no section: skipped
+        (4, 1, url, "function_catalog", t(4), 500, None, None),
+        (5, 1, url, "function_catalog", t(5), 200, catalog_page(["abs", "sin", "tan"]), "utf-8"),
+    ]
+    fetches = spark.createDataFrame(
+        rows, "fetch_id long, site_id long, url string, kind string, fetched_at timestamp, status int, content binary, charset string"
+    )
+    versions = catalog_versions(fetches)
+    assert sorted((r.fetch_id, r.names) for r in versions.collect()) == [
+        (1, ["abs", "cos"]), (2, ["abs", "sin"]), (5, ["abs", "sin", "tan"])
+    ]
+    drift = drift_of(versions).select("fetch_id", "prev_fetch_id", "change", "function_name").collect()
+    assert sorted(tuple(r) for r in drift) == [(2, 1, "added", "sin"), (2, 1, "removed", "cos"), (5, 2, "added", "tan")]
