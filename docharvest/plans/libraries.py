@@ -254,20 +254,31 @@ def distinct_libraries_approx(spark: SparkSession, root: str, rsd=0.01) -> DataF
 
 
 def library_table_issues(spark: SparkSession, root: str, ids=LIBRARY_SECTION_IDS) -> DataFrame:
-    """Runtime pages without library sections, and data rows with fewer or more than six cells."""
+    """Runtime pages without library sections, and data rows with fewer or more than six cells.
+
+    Each page is parsed once: its sections are exploded with an outer
+    explode, so a page without any section stays as one row, and every
+    issue of a section is built as an array and exploded in the same pass.
+    """
     pages = runtime_pages(spark, root)
-    tables = section_tables(pages, ids)
-    no_section = pages.select("url").join(tables.select("url"), "url", "left_anti").select(
-        "url", F.lit(None).cast("string").alias("section"), F.lit(None).cast("int").alias("row_pos"),
-        F.lit("no_section").alias("issue"), F.lit(None).cast("int").alias("cells"),
-    )
-    rows = tables.select("url", "section", F.inline(data_rows(F.col("rows"))))
-    width = F.size("cells")
-    bad = rows.where(width != 6).select(
-        "url", "section", F.col("row_pos").cast("int").alias("row_pos"),
-        F.when(width < 6, "short_row").otherwise("long_row").alias("issue"), width.cast("int").alias("cells"),
-    )
-    return no_section.unionByName(bad)
+    sections = pages.select("url", F.explode_outer(extract.heading_tables("text", list(ids))).alias("t"))
+    issue = "struct<section:string,row_pos:int,issue:string,cells:int>"
+    no_section = F.array(
+        F.struct(
+            F.lit(None).cast("string").alias("section"), F.lit(None).cast("int").alias("row_pos"),
+            F.lit("no_section").alias("issue"), F.lit(None).cast("int").alias("cells"),
+        )
+    ).cast(f"array<{issue}>")
+    bad_rows = F.transform(
+        F.filter(data_rows(F.col("t.rows")), lambda r: F.size(r["cells"]) != 6),
+        lambda r: F.struct(
+            F.col("t.section").alias("section"), r["row_pos"].cast("int").alias("row_pos"),
+            F.when(F.size(r["cells"]) < 6, F.lit("short_row")).otherwise(F.lit("long_row")).alias("issue"),
+            F.size(r["cells"]).cast("int").alias("cells"),
+        ),
+    ).cast(f"array<{issue}>")
+    issues = F.when(F.col("t").isNull(), no_section).otherwise(bad_rows)
+    return sections.select("url", F.inline(issues)).select("url", "section", "row_pos", "issue", "cells")
 
 
 def runtime_links_to_download(spark: SparkSession, root: str) -> DataFrame:
