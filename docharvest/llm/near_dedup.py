@@ -175,7 +175,6 @@ def near_links(docs: DataFrame, words: int, percent: int):
         pairs = work_table(pairs, "candidate-pairs")
         new = verified(pairs, sketch, docs, words, percent)
         found = new.count()
-        print("turn", turn, "pairs", pairs.count(), "found", found, "open", open_rows.count())
         links, tried = links.union(new), pairs if tried is None else tried.union(pairs)
         turn += 1
         if last or not pairs.head(1):
