@@ -1,9 +1,9 @@
 """Main text of web pages by the maximum-scoring run of words and tags.
 
-A page is read as a row of words and tags.  Words score positive, tags
-negative, and words inside page furniture (navigation, adverts, forms,
-comments and the like) count against a region too.  One linear scan finds the
-contiguous region with the highest sum, the article.
+A page is read as a row of words and tags.  Words score positive and tags
+negative; words inside page furniture (navigation, adverts, forms, comments
+and the like) score nothing.  One linear scan finds the contiguous region with
+the highest sum, the article.
 
 The weights come from labelled pages, those that mark their article as
 such: tags that mostly stand outside articles cost more, and containers whose
@@ -126,7 +126,7 @@ def main_text(page: str, cost: dict[str, float], furniture: set[str]) -> str:
         if not name:
             words = len(text.split())
             parts.append(None if skipped else text)
-            scores.append(-WORD_SCORE * words if skipped else WORD_SCORE * words)
+            scores.append(0.0 if skipped else WORD_SCORE * words)
             continue
         bare = name.lstrip("/")
         if skipped:
@@ -140,7 +140,7 @@ def main_text(page: str, cost: dict[str, float], furniture: set[str]) -> str:
             if bare in FURNITURE or (names and (FURNITURE_NAMES.search(names) or any(k in furniture for k in _kinds(bare, names)))):
                 skipped, depth = bare, 1
         parts.append("\n" if bare in BLOCKS else " " if bare == "br" else "")
-        scores.append(-cost.get(bare, 0.3))
+        scores.append(0.0 if skipped and bare != skipped else -cost.get(bare, 0.3))
     begin, end = best_run(scores)
     blocks, now = [], []
     for part in [*parts[begin:end], "\n"]:

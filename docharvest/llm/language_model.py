@@ -80,8 +80,9 @@ def _count(batches):
             text = np.concatenate([[END], text]).astype(np.uint64)
             since = np.arange(len(text) - 1) - np.repeat(bounds[:-1], np.diff(bounds))
             keys = text[1:].copy()
+            padded = np.concatenate([np.zeros(CONTEXT, np.uint64), text])
             for k in range(1, CONTEXT + 1):
-                earlier = np.concatenate([np.zeros(k - 1, np.uint64), text[: len(text) - k]])
+                earlier = padded[CONTEXT + 1 - k : CONTEXT + 1 - k + len(keys)]
                 keys |= np.where(since >= k - 1, earlier, 0).astype(np.uint64) << np.uint64(8 * k)
             add(SEQUENCE, keys)
     for kind, (keys, counts) in held.items():

@@ -12,8 +12,9 @@ linked when the Jaccard similarity of their sets reaches the threshold.
    in the bucket.  Signatures sort out hopeless pairs and full shingle sets
    decide the rest.
 4. Linked documents form components.  Buckets that still hold several
-   components get new leaders until no bucket yields another link, and the
-   pairs that are then left in them are compared directly.
+   components get a second leader, from another component.  Documents at
+   similarity 0.8 share about eleven buckets, so they meet, directly or
+   through a leader of their group, many times over.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from docharvest.llm.common import LOWER, NOT_SPACE, mix, prefix_sums, read, span
 from docharvest.llm.components import connected_components
 
 BANDS, ROWS = 42, 6
+TURNS = 2  # leaders that every bucket may get
 MULTIPLIERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 OFFSETS = mix(np.arange(1001, BANDS * ROWS + 1001, dtype=np.uint64))
 PLACES = mix(np.arange(2001, 2065, dtype=np.uint64)) | np.uint64(1)
@@ -133,7 +135,7 @@ def verified(pairs: DataFrame, sketch: DataFrame, docs: DataFrame, words: int, p
         .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
     )
     likely = work_table(sized.select("a", "b", "left", "right").mapInArrow(_agreeing(percent / 100 - 0.2), "a bigint, b bigint"), "likely-pairs")
-    ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    ids = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
     chosen, segments = bloom_filter(ids.select(F.xxhash64("doc_id").alias("fingerprint")), ids.count())
     texts = test_filter(docs.select("doc_id", "text").withColumn("fingerprint", F.xxhash64("doc_id")), chosen, segments).where("maybe")
     sets = texts.select("doc_id", "text").mapInArrow(_sets(words), "doc_id bigint, shingles array<bigint>")
@@ -151,34 +153,23 @@ def near_links(docs: DataFrame, words: int, percent: int):
     groups = work_table(groups.drop("n"), "equal-sets")
     copies = work_table(sketch.select("doc_id", *code).join(groups, code).where("doc_id != b").select(F.col("doc_id").alias("a"), "b"), "copies")
     single = sketch.where("n_shingles > 0").join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
-    rows = single.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = work_table(rows.join(shared, "bucket"), "buckets")
-    links, tried, turn = copies, None, 0
-    while True:
+    members = single.select("doc_id", F.explode("bands").alias("bucket"))
+    links = copies
+    for turn in range(TURNS):
         if turn:
             labels = connected_components(links).toDF("doc_id", "component")
-            placed = members.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+            members = members.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
         else:
-            placed = members.withColumn("component", F.col("doc_id"))
+            members = members.withColumn("component", F.col("doc_id"))
+        # one order for all buckets: a group's first document then leads most of the buckets that its members share
         order = F.struct(F.xxhash64("component", F.lit(turn)).alias("rank"), "component", "doc_id")
-        leaders = placed.groupBy("bucket").agg(F.min(order).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
+        leaders = members.groupBy("bucket").agg(F.min(order).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
         leaders = leaders.where("low != high").select("bucket", F.col("leader.doc_id").alias("b"), F.col("leader.component").alias("other"))
-        open_rows = work_table(placed.join(leaders, "bucket"), "open-buckets")
-        pairs = open_rows.where("component != other").select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
-        last = turn > 0 and not found
-        if last:  # leaders find nothing more: compare what is left in the open buckets directly
-            left, right = (open_rows.select("bucket", F.col("doc_id").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab")
-            pairs = left.join(right, "bucket").where("a > b and component_a != component_b").select("a", "b").distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = work_table(pairs, "candidate-pairs")
-        new = verified(pairs, sketch, docs, words, percent)
-        found = new.count()
-        links, tried = links.union(new), pairs if tried is None else tried.union(pairs)
-        turn += 1
-        if last or not pairs.head(1):
-            return links, sketch
+        members = work_table(members.join(leaders, "bucket"), "open-buckets")
+        pairs = members.where("component != other").select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
+        links = links.union(verified(pairs, sketch, docs, words, percent))
+        members = members.select("doc_id", "bucket")
+    return links, sketch
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

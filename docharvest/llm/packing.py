@@ -32,7 +32,7 @@ CACHED_PIECES = 400_000
 # texts are cut there and each distinct piece is tokenized once.  Texts with
 # other white space or special tokens are tokenized whole.
 PIECE = re.compile("[ \n]*[^ \n]+|[ \n]+")
-UNUSUAL = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<\|")
+UNUSUAL = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<[|]")
 
 
 class Encoder:
