@@ -100,7 +100,7 @@ def learn_tags(pages: DataFrame, limit: int = LABELLED_PAGES):
     counts = sample.mapInArrow(_tag_places, "kind string, inside bigint, outside bigint").groupBy("kind").agg(F.sum("inside"), F.sum("outside"))
     cost, furniture = {}, set()
     for kind, inside, outside in counts.collect():  # tag names of the bounded sample
-        cost[kind] = 0.05 + 0.45 * (outside + 1) / (inside + outside + 2)
+        cost[kind] = 0.02 + 0.18 * (outside + 1) / (inside + outside + 2)
         if "." in kind and inside == 0 and outside >= LEAST_PAGES:
             furniture.add(kind)
     return cost, furniture
@@ -140,7 +140,7 @@ def main_text(page: str, cost: dict[str, float], furniture: set[str]) -> str:
             if bare in FURNITURE or (names and (FURNITURE_NAMES.search(names) or any(k in furniture for k in _kinds(bare, names)))):
                 skipped, depth = bare, 1
         parts.append("\n" if bare in BLOCKS else " " if bare == "br" else "")
-        scores.append(0.0 if skipped and bare != skipped else -cost.get(bare, 0.3))
+        scores.append(0.0 if skipped and bare != skipped else -cost.get(bare, 0.1))
     begin, end = best_run(scores)
     blocks, now = [], []
     for part in [*parts[begin:end], "\n"]:
