@@ -194,11 +194,19 @@ def _arrow_udf(return_type, fn):
     return _udf.asNondeterministic()
 
 
+def resolved_or_none(base, href):
+    """``href`` resolved against ``base``, or None when it is malformed (an unclosed IPv6 host, say)."""
+    try:
+        return urljoin(base, href)
+    except ValueError:
+        return None
+
+
 def list_links(html, div_id, base):
-    """``array<struct<text, href, resolved>>`` per page, hrefs resolved against ``base``."""
+    """``array<struct<text, href, resolved>>`` per page, hrefs resolved against ``base``; a malformed one resolves to NULL."""
 
     def fn(h, base_url):
-        return [{"text": t, "href": u, "resolved": urljoin(base_url, u)} for t, u in list_links_of(h, div_id)]
+        return [{"text": t, "href": u, "resolved": resolved_or_none(base_url, u)} for t, u in list_links_of(h, div_id)]
 
     return _arrow_udf(RESOLVED_LINKS, fn)(html, base)
 

@@ -13,31 +13,31 @@ With a table format such as Delta Lake on the cluster, the same merge is a
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _versions(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(root)
-    except AnalysisException:
-        return None
+def _committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions whose write job has committed; a half-written folder has no ``_SUCCESS`` file."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    base = hadoop.Path(root)
+    filesystem = base.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not filesystem.exists(base):
+        return []
+    names = [status.getPath().getName() for status in filesystem.listStatus(base)]
+    return sorted(
+        int(name.removeprefix("version=")) for name in names
+        if name.startswith("version=") and filesystem.exists(hadoop.Path(f"{root}/{name}/_SUCCESS"))
+    )
 
 
 def current_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
     """Highest committed version (optionally below a bound), or None for a new table."""
-    df = _versions(spark, root)
-    if df is None or "version" not in df.columns:
-        return None
-    if below is not None:
-        df = df.where(F.col("version") < below)
-    row = df.select(F.max("version").alias("v")).first()
-    return None if row is None or row.v is None else int(row.v)
+    return max((v for v in _committed_versions(spark, root) if below is None or v < below), default=None)
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(root).where(F.col("version") == version).drop("version")
+    return spark.read.parquet(f"{root.rstrip('/')}/version={version}")
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:

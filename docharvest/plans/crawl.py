@@ -61,11 +61,38 @@ def fetch_failures(spark: SparkSession, root: str) -> DataFrame:
     return rows.dropDuplicates(["fetch_id"])
 
 
+def fetch_retry_plan(spark: SparkSession, root: str, base_seconds=60, max_seconds=86400) -> DataFrame:
+    """URLs whose last fetch failed for a passing reason, and when to try again.
+
+    ``attempts`` counts the failures in a row up to the last fetch; the wait
+    doubles with each, from ``base_seconds`` to at most ``max_seconds``.
+    """
+    fetches = read_table(spark, root, "page_fetches")
+    ok = F.coalesce(is_success(), F.lit(False))
+    passing = F.col("reason").isin("no_response", "empty_body", "http_408", "http_429") | F.col("reason").rlike("^http_5[0-9][0-9]$")
+    rows = distinct_fetches(
+        fetches.withColumn("reason", F.when(~ok, failure_reason())), ["fetch_id", "site_id", "url", "fetched_at", "reason"]
+    ).withColumn("retry", F.coalesce(passing, F.lit(False)))
+    place = F.struct("fetched_at", "fetch_id")
+    last = F.max_by(F.struct("site_id", "fetch_id", "fetched_at", "reason", "retry"), place)
+    # one aggregate for the newest fetch and the newest that breaks a run of failures, then a count of what follows it
+    ends = rows.groupBy("url").agg(last.alias("last"), F.max(F.when(~F.col("retry"), place)).alias("broken")).where("last.retry")
+    runs = rows.join(ends, "url").where(F.col("broken").isNull() | (place > F.col("broken")))
+    counted = runs.groupBy("url").agg(F.any_value("last").alias("last"), F.count("*").alias("attempts"))
+    wait = F.least(F.lit(base_seconds) * F.pow(F.lit(2.0), F.least(F.col("attempts") - 1, F.lit(40))), F.lit(max_seconds)).cast("bigint")
+    return counted.select(
+        "url", "last.site_id", "last.fetch_id", F.col("last.fetched_at").alias("failed_at"), "last.reason", "attempts",
+        F.timestamp_micros(F.unix_micros("last.fetched_at") + wait * 1_000_000).alias("next_attempt_at"),
+    )
+
+
 def current_pages(fetches: DataFrame) -> DataFrame:
     """Per URL: the latest successful fetch, its decoded text and the number of successful fetches."""
-    ok = fetches.where(is_success()).select(*FETCH_COLUMNS, "content", "charset")
+    ok = fetches.where(is_success())
     winner = F.max_by(F.struct("site_id", "kind", "fetch_id", "fetched_at", "content", "charset"), F.struct("fetched_at", "fetch_id"))
-    per_url = ok.groupBy("url").agg(winner.alias("w"), F.count_distinct("fetch_id").alias("fetches"))
+    # counted apart from the bodies: a distinct count beside them would send every body through a shuffle
+    counts = ok.groupBy("url").agg(F.count_distinct("fetch_id").alias("fetches"))
+    per_url = ok.groupBy("url").agg(winner.alias("w")).join(counts, "url")
     return per_url.select(
         "url",
         "w.site_id",

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from docharvest.functions.columns import page_key, snapshot_name, version_label
 from docharvest.operators import extract
-from docharvest.plans.snapshots import ingest
+from docharvest.operators.tables import materialize
 from docharvest.session import run_dir
 from docharvest.sources.fetches import latest_pages
 from docharvest.sources.http import fetch_urls
+from docharvest.sources.snapshots import list_snapshots, read_snapshots, write_snapshots
 from docharvest.sources.tables import read_table
 
 # Heading ids of the library sections, in section_pos order.
@@ -282,7 +283,7 @@ def library_table_issues(spark: SparkSession, root: str, ids=LIBRARY_SECTION_IDS
 
 
 def runtime_links_to_download(spark: SparkSession, root: str) -> DataFrame:
-    """Runtime pages linked from each index whose snapshot file is not stored for the site."""
+    """Runtime pages linked from each index whose snapshot file is not stored for the site: the plan of the download job."""
     links = runtime_index_links(spark, root).where(F.col("error").isNull())
     return missing_links(links, read_table(spark, root, "snapshot_files"))
 
@@ -298,22 +299,108 @@ def missing_links(links: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def latest_answers(fetches: DataFrame) -> DataFrame:
+    """Per URL the newest fetch, successful or not, from the narrow columns of the log."""
+    newest = F.max_by(
+        F.struct("fetch_id", "status", F.length("content").cast("bigint").alias("length")), F.struct("fetched_at", "fetch_id")
+    )
+    return fetches.groupBy("url").agg(newest.alias("w")).select("url", "w.fetch_id", "w.status", "w.length")
+
+
+def download_outcomes(links: DataFrame, stored: DataFrame, answers: DataFrame) -> DataFrame:
+    """What becomes of every linked page: skipped (its file is there), stored or failed, with the reason.
+
+    ``links`` as in ``runtime_index_links`` without errors, ``stored`` the files that
+    each site holds, ``answers`` one row per URL (url, fetch_id, status, length).
+    URLs of a site that share a file name are taken in index order; the first success stores it.
+    """
+    first = F.min(F.struct("row_pos", "link_pos")).alias("first_pos")
+    wanted = links.groupBy("site_id", "target_url", snapshot_name("target_url").alias("file_name")).agg(first)
+    held = stored.select("site_id", "file_name").distinct().withColumn("held", F.lit(True))
+    asked = wanted.join(held, ["site_id", "file_name"], "left").join(answers.withColumnRenamed("url", "target_url"), "target_url", "left")
+    ok = F.coalesce((F.col("status") == 200) & F.col("length").isNotNull(), F.lit(False))
+    before = Window.partitionBy("site_id", "file_name").orderBy("first_pos", "target_url").rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.coalesce("held", F.max(ok).over(before), F.lit(False))
+    judged = asked.withColumn("outcome", F.when(taken, "skipped").when(ok, "stored").otherwise("failed"))
+    reason = (
+        F.when(F.col("status").isNull(), F.lit("no_response")).when(F.col("status") == 200, F.lit("empty_body"))
+        .otherwise(F.concat(F.lit("http_"), F.col("status").cast("string")))
+    )
+    return judged.select(
+        "site_id", "target_url", "file_name", "outcome",
+        F.when(F.col("outcome") != "skipped", F.col("fetch_id")).alias("fetch_id"),
+        F.when(F.col("outcome") == "stored", F.col("length")).alias("length"),
+        F.when(F.col("outcome") == "failed", reason).alias("reason"),
+    )
+
+
 def download_runtime_pages(spark: SparkSession, root: str, store: str, transport=None) -> DataFrame:
-    """Fetch each missing runtime page and store status-200 bodies; returns the stored rows.
+    """Download the linked runtime pages that neither the file listing nor ``store`` holds; one row per page.
 
-    With a ``transport`` the pages are requested over HTTP; without one the
-    fetch log stands for the responses.  The first success per file name
-    (smallest first_pos) wins; failed URLs are not stored and are tried
-    again on the next run, while stored names are never fetched again.
+    With a ``transport`` only missing pages are requested over HTTP; without
+    one the fetch log stands for the web.  Bodies are stored unmodified, the
+    outcomes are written beside the store, and failed pages also to a table of their own.
+    A second run with the same store requests only what failed.
     """
-    plan = runtime_links_to_download(spark, root).withColumnRenamed("target_url", "url")
+    work = run_dir(spark, "runtime_page_download")
+    links = materialize(runtime_index_links(spark, root).where(F.col("error").isNull()), f"{work}/links")
+    stored = read_table(spark, root, "snapshot_files").select("site_id", "file_name").union(
+        list_snapshots(spark, store).select("site_id", "file_name")
+    )
+    stored = materialize(stored, f"{work}/stored")
     if transport is not None:
-        fetched = fetch_urls(plan, transport=transport).where(F.col("status") == 200)
-        fetched_path = run_dir(spark, "runtime_downloads")
-        fetched.write.mode("overwrite").parquet(fetched_path)
-        responses = spark.read.parquet(fetched_path).select("url", F.lit(None).cast("bigint").alias("fetch_id"), "content")
+        missing = missing_links(links, stored).select(F.col("target_url").alias("url"))
+        log = materialize(fetch_urls(missing, transport=transport).withColumn("fetch_id", F.lit(None).cast("bigint")), f"{work}/responses")
+        answers = log.select("url", "fetch_id", "status", F.length("content").cast("bigint").alias("length"))
+        bodies = log.select("url", "fetch_id", "content")
     else:
-        from docharvest.plans.snapshots import logged_downloads
+        log = read_table(spark, root, "page_fetches")
+        answers = latest_answers(log)
+        bodies = log.select("url", "fetch_id", "content").where(F.col("content").isNotNull())
+    outcomes = materialize(download_outcomes(links, stored, answers), f"{work}/outcomes")
+    outcomes.where(F.col("outcome") == "failed").write.parquet(f"{work}/failures")
+    chosen = outcomes.where(F.col("outcome") == "stored").select("site_id", "file_name", F.col("target_url").alias("url"), "fetch_id")
+    same = (bodies["url"] == chosen["url"]) & bodies["fetch_id"].eqNullSafe(chosen["fetch_id"])
+    # copies of a fetch in the log are one file
+    found = chosen.join(bodies, same).select(chosen["site_id"], chosen["file_name"], chosen["url"], chosen["fetch_id"], "content")
+    write_snapshots(found.dropDuplicates(["site_id", "file_name"]), store).write.parquet(f"{work}/manifest")
+    return outcomes
+
+
+def runtime_page_download(spark: SparkSession, root: str, store=None) -> DataFrame:
+    """Download every linked runtime page that is not stored and report what became of each."""
+    return download_runtime_pages(spark, root, store or f"{run_dir(spark, 'runtime_pages')}/snapshots")
+
+
+def stored_library_matrix(spark: SparkSession, root: str, store: str, transport=None) -> DataFrame:
+    """The library matrix of a snapshot store: download missing runtime pages, then parse every stored page.
 
-        responses = logged_downloads(read_table(spark, root, "page_fetches"), plan)
-    return ingest(spark, plan, responses, store, run_dir(spark, "runtime_manifest"), order="first_pos")
+    All versions come from stored files, linked or not; the matrix is written as a table and returned from there.
+    """
+    download_runtime_pages(spark, root, store, transport=transport)
+    pages = read_snapshots(spark, store).withColumn("url", F.col("file_name"))
+    tables = pages.select("site_id", "url", "page_key", F.inline(extract.heading_tables("text", LIBRARY_SECTION_IDS)))
+    return materialize(matrix_of(label_rows(libraries_of(tables))), f"{run_dir(spark, 'stored_library_matrix')}/matrix")
+
+
+def library_release_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, libraries added, removed or re-versioned between each release label and the one before it."""
+    matrix = matrix_of(label_rows(runtime_libraries(spark, root))).checkpoint()
+    by_site = Window.partitionBy("site_id").orderBy("label")
+    labels = matrix.select("site_id", "label").distinct().select("site_id", "label", F.lag("label").over(by_site).alias("prev_label"))
+    labels = labels.where(F.col("prev_label").isNotNull())
+    now = matrix.join(labels, ["site_id", "label"]).select("site_id", "prev_label", "label", "library", "version", F.lit(True).alias("here"))
+    then = matrix.withColumnRenamed("label", "prev_label").join(labels, ["site_id", "prev_label"]).select(
+        "site_id", "prev_label", "label", "library", F.col("version").alias("prev_version"), F.lit(True).alias("there")
+    )
+    key = ["site_id", "prev_label", "label", "library"]
+    # a library without a name is one library too
+    both = now.withColumn("k", F.struct("library")).join(
+        then.withColumn("k", F.struct("library")).drop("library"), ["site_id", "prev_label", "label", "k"], "full"
+    )
+    change = (
+        F.when(F.col("there").isNull(), "added").when(F.col("here").isNull(), "removed")
+        .when(~F.col("version").eqNullSafe(F.col("prev_version")), "changed")
+    )
+    rows = both.withColumn("library", F.col("k.library")).withColumn("change", change).where(F.col("change").isNotNull())
+    return rows.select(*key, "change", "prev_version", "version")

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docharvest.functions.columns import page_key, snapshot_name
+from docharvest.operators.tables import materialize
 from docharvest.session import run_dir
 from docharvest.sources.fetches import latest_by, successful
 from docharvest.sources.http import fetch_urls
-from docharvest.sources.snapshots import write_snapshots
+from docharvest.sources.snapshots import list_snapshots, write_snapshots
 from docharvest.sources.tables import read_table
 
 
@@ -81,9 +82,12 @@ def choose_downloads(plan: DataFrame, responses: DataFrame, order="first_target_
 def ingest(spark: SparkSession, plan: DataFrame, responses: DataFrame, store: str, manifest_path: str, order="first_target_id") -> DataFrame:
     """Write chosen bodies into ``store`` and record a manifest; returns the stored rows.
 
-    The manifest is written once, so the writes happen exactly once per run
-    whatever is done with the result afterwards.
+    Names that ``store`` already holds are left out first.  The manifest is
+    written once, so the writes happen exactly once per run whatever is done
+    with the result afterwards.
     """
+    have = materialize(list_snapshots(spark, store).select("site_id", "file_name"), f"{manifest_path.rstrip('/')}-before")
+    plan = plan.join(have, ["site_id", "file_name"], "left_anti")
     write_snapshots(choose_downloads(plan, responses, order), store).write.mode("overwrite").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
     return manifest.where("stored").select("site_id", "file_name", "url", "fetch_id", "length")

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 
 import pandas as pd
@@ -27,20 +28,46 @@ from pyspark.sql import functions as F
 FETCHED_SCHEMA = "url string, status int, content binary, charset string, elapsed_ms int, error string"
 
 
+SCHEMES = ("http", "https")
+SECRET_HEADERS = ("authorization", "cookie", "proxy-authorization")
+BATCH_BYTES = 8 << 20  # response bytes held before they are handed to Spark
+
+
+def checked_url(url):
+    """``url`` if it is an http or https address; anything else, such as a local file, is refused."""
+    if urllib.parse.urlsplit(url).scheme.lower() not in SCHEMES:
+        raise ValueError("only http and https addresses are fetched")
+    return url
+
+
+class SafeRedirects(urllib.request.HTTPRedirectHandler):
+    """Follows redirects, but takes credentials no further than the host they were given for."""
+
+    def redirect_request(self, req, fp, code, msg, headers, newurl):
+        new = super().redirect_request(req, fp, code, msg, headers, checked_url(newurl))
+        old, target = urllib.parse.urlsplit(req.full_url), urllib.parse.urlsplit(newurl)
+        if new is not None and (old.scheme, old.netloc.lower()) != (target.scheme, target.netloc.lower()):
+            for name in [h for h in new.headers if h.lower() in SECRET_HEADERS]:
+                new.remove_header(name)
+        return new
+
+
 def urllib_transport(url, headers, timeout):
     """GET with redirects followed; HTTP errors still return their status and body."""
-    request = urllib.request.Request(url, headers=headers or {})
+    request = urllib.request.Request(checked_url(url), headers=headers or {})
     try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
+        with urllib.request.build_opener(SafeRedirects).open(request, timeout=timeout) as response:
             return response.status, response.read(), response.headers.get_content_charset()
     except urllib.error.HTTPError as err:
         return err.code, err.read(), err.headers.get_content_charset() if err.headers else None
 
 
 def _fetch_partition(transport, headers, timeout, secret_words):
+    columns = ["url", "status", "content", "charset", "elapsed_ms", "error"]
+
     def run(batches):
         for pdf in batches:
-            out = []
+            out, held = [], 0
             for url in pdf["url"]:
                 start = time.monotonic()
                 try:
@@ -53,7 +80,11 @@ def _fetch_partition(transport, headers, timeout, secret_words):
                         error = error.replace(word, "***")
                 elapsed = int((time.monotonic() - start) * 1000)
                 out.append((url, status, content, charset, elapsed, error))
-            yield pd.DataFrame(out, columns=["url", "status", "content", "charset", "elapsed_ms", "error"])
+                held += len(content or b"")
+                if held >= BATCH_BYTES:
+                    yield pd.DataFrame(out, columns=columns)
+                    out, held = [], 0
+            yield pd.DataFrame(out, columns=columns)
 
     return run
 

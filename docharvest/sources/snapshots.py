@@ -4,7 +4,8 @@ Layout: ``<store>/<site_id>/<file_name>``, where the file name is the URL's
 last segment plus ``.html``.  Files are written by executors through
 ``pyarrow.fs`` (local, HDFS or object stores), each name by exactly one task,
 via a hidden temporary name that is moved into place.  An existing file is
-never overwritten, so a rerun or a retried task stores nothing twice.
+never overwritten.  A retried task finds the files of its first attempt and
+reports them as stored; callers leave out names that were stored before the run.
 """
 
 from __future__ import annotations
@@ -40,7 +41,11 @@ def _writer(store: str):
                 final = f"{folder}/{row.file_name}"
                 stored, error = False, None
                 try:
-                    if filesystem.get_file_info(final).type == pafs.FileType.NotFound:
+                    here = filesystem.get_file_info(final)
+                    if here.type != pafs.FileType.NotFound:
+                        # the same bytes are an earlier attempt of this task
+                        stored = here.size == len(row.content) and _body(filesystem, final) == row.content
+                    else:
                         filesystem.create_dir(folder, recursive=True)
                         tmp = f"{folder}/.{uuid.uuid4().hex}.part"
                         with filesystem.open_output_stream(tmp) as stream:
@@ -69,28 +74,60 @@ def write_snapshots(bodies: DataFrame, store: str) -> DataFrame:
     return cols.mapInPandas(_writer(store), MANIFEST_SCHEMA)
 
 
+LISTING_SCHEMA = "path string, site_id bigint, file_name string, length bigint, modified_at timestamp"
+
+
+def _lister(store: str):
+    def run(batches):
+        from pyarrow import fs as pafs
+
+        filesystem, base = _filesystem(store)
+        for pdf in batches:
+            for site in pdf["site"]:
+                files = filesystem.get_file_info(pafs.FileSelector(f"{base.rstrip('/')}/{site}"))
+                rows = [
+                    (f.path, int(site), f.base_name, f.size, f.mtime) for f in files
+                    if f.type == pafs.FileType.File and not f.base_name.endswith(".part")
+                ]
+                yield pd.DataFrame(rows, columns=["path", "site_id", "file_name", "length", "modified_at"])
+
+    return run
+
+
 def list_snapshots(spark: SparkSession, store: str) -> DataFrame:
     """Files of the store (content not read): path, site_id, file_name, length, modified_at.
 
-    File scans hide empty files and names starting with ``.`` or ``_``.
+    Each site's folder is listed by a task.  Spark's own file scan would hide
+    ``.html``, the name of every URL that ends in a slash.  A store that does not exist yet is empty.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store)
-    name = F.element_at(F.split("path", "/"), -1)
-    site = F.element_at(F.split("path", "/"), -2)
-    return files.select(
-        "path", site.try_cast("bigint").alias("site_id"), name.alias("file_name"), "length",
-        F.col("modificationTime").alias("modified_at"),
-    )
+    from pyarrow import fs as pafs
+
+    filesystem, base = _filesystem(store)
+    folders = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    sites = [(f.base_name,) for f in folders if f.type == pafs.FileType.Directory and f.base_name.lstrip("-").isdigit()]
+    return spark.createDataFrame(sites, "site string").mapInPandas(_lister(store), LISTING_SCHEMA)
+
+
+def _body(filesystem, path: str) -> bytes:
+    with filesystem.open_input_file(path) as stream:
+        return stream.read()
+
+
+def _reader(store: str):
+    def run(batches):
+        filesystem, _ = _filesystem(store)
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):  # one page at a time, so memory follows the largest page
+                yield pd.DataFrame([(row.site_id, row.file_name, _body(filesystem, row.path))], columns=["site_id", "file_name", "content"])
+
+    return run
 
 
 def read_snapshots(spark: SparkSession, store: str) -> DataFrame:
     """Stored pages as ``site_id, file_name, page_key, text``, each file read whole."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store)
-    name = F.element_at(F.split("path", "/"), -1)
-    site = F.element_at(F.split("path", "/"), -2)
-    return files.select(
-        site.try_cast("bigint").alias("site_id"),
-        name.alias("file_name"),
-        page_key(name).alias("page_key"),
-        decode_body("content", F.lit(None).cast("string")).alias("text"),
+    files = list_snapshots(spark, store).select("path", "site_id", "file_name")
+    spread = files.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))), "path")
+    bodies = spread.mapInPandas(_reader(store), "site_id bigint, file_name string, content binary")
+    return bodies.select(
+        "site_id", "file_name", page_key("file_name").alias("page_key"), decode_body("content", F.lit(None).cast("string")).alias("text")
     )
