@@ -30,6 +30,7 @@ DISCOUNT = 0.75
 END, SPACE = 0x0A + 1, 0x20 + 1  # symbols are bytes plus one; 0 stands before the start of a text
 WORD, SEQUENCE = 0, 1
 LANES = 2048
+MERGED_BLOCKS = 6  # blocks whose counts are merged in a task before Spark adds them up; bounds its memory
 
 
 def symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray):
@@ -60,16 +61,25 @@ def _summed(keys, counts):
 
 
 def _count(batches):
-    """Counts of word hashes and of byte sequences (context and symbol) over the training texts of a task."""
+    """Counts of word hashes and of byte sequences (context and symbol) over a few blocks of training texts at a time."""
     held = {WORD: ([], []), SEQUENCE: ([], [])}
 
     def add(kind, keys):
         found, times = np.unique(keys, return_counts=True)
         held[kind][0].append(found)
         held[kind][1].append(times)
-        if len(held[kind][0]) == 32:
-            total = _summed(*held[kind])
-            held[kind] = ([total[0]], [total[1]])
+
+    def flushed():
+        for kind, (keys, counts) in held.items():
+            if keys:
+                found, times = _summed(keys, counts)
+                held[kind] = ([], [])
+                for low in range(0, len(found), 100_000):
+                    part = slice(low, low + 100_000)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(found[part]), kind, np.int32)), pa.array(found[part].view(np.int64)), pa.array(times[part])],
+                        names=["kind", "key", "n"],
+                    )
 
     for batch in batches:
         for _, _, data, offsets in text_blocks(batch.column(0)):
@@ -85,15 +95,9 @@ def _count(batches):
                 earlier = padded[CONTEXT + 1 - k : CONTEXT + 1 - k + len(keys)]
                 keys |= np.where(since >= k - 1, earlier, 0).astype(np.uint64) << np.uint64(8 * k)
             add(SEQUENCE, keys)
-    for kind, (keys, counts) in held.items():
-        if keys:
-            found, times = _summed(keys, counts)
-            for low in range(0, len(found), 100_000):
-                part = slice(low, low + 100_000)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(found[part]), kind, np.int32)), pa.array(found[part].view(np.int64)), pa.array(times[part])],
-                    names=["kind", "key", "n"],
-                )
+            if len(held[WORD][0]) == MERGED_BLOCKS:
+                yield from flushed()
+    yield from flushed()
 
 
 class Automaton:

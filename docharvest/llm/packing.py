@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,10 @@ from docharvest.llm.common import read, work_table
 LENGTH = 1024
 END_ID = 2
 SHARD_ROWS = 50_000
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
+
+# How the byte-level tokenizer splits text before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The tokenizer never joins characters across the start of a run of blanks, so
 # texts are cut there and each distinct piece is tokenized once.  Texts with
@@ -35,33 +39,51 @@ PIECE = re.compile("[ \n]*[^ \n]+|[ \n]+")
 UNUSUAL = re.compile("[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<[|]")
 
 
+def byte_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """A byte-level vocabulary keyed by bytes: printable ones stand for themselves, the rest for characters from 256 on."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(byte[c] for c in token): rank for token, rank in vocabulary.items()}
+
+
 class Encoder:
-    """Token ids of whole texts, as little-endian 32-bit bytes."""
+    """Token ids of whole texts, as little-endian 32-bit bytes.
+
+    Single pieces go through tiktoken with the tokenizer's own vocabulary,
+    which costs far less per call and gives the same ids.
+    """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        vocabulary = {t: i for t, i in self.tokenizer.get_vocab().items() if t not in special}
+        self.pieces = tiktoken.Encoding("pieces", pat_str=WORDS, mergeable_ranks=byte_ranks(vocabulary), special_tokens={})
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts):
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts):
-        """Encode a list of texts; yields one bytes value per text."""
+        """Yield one bytes value per text."""
         for text in texts:
             if UNUSUAL.search(text):
                 yield self._encode([text])[0]
                 continue
             pieces = PIECE.findall(text)
             known = self.known
-            missing = [p for p in set(pieces) if p not in known]
-            if missing:
-                if len(known) > CACHED_PIECES:
-                    known.clear()
-                    missing = list(set(pieces))
-                known.update(zip(missing, self._encode(missing)))
-            yield b"".join([known[p] for p in pieces])
+            if len(known) > CACHED_PIECES:
+                known.clear()
+            out = []
+            for piece in pieces:
+                ids = known.get(piece)
+                if ids is None:
+                    ids = known[piece] = array("I", self.pieces.encode_ordinary(piece)).tobytes()
+                out.append(ids)
+            yield b"".join(out)
 
 
 _encoders: dict[str, Encoder] = {}
