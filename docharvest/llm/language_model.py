@@ -1,7 +1,7 @@
 """Language-model scores from a weighted backoff automaton.
 
 The model predicts the next byte of lower-cased, single-spaced text.  Its
-states are contexts of up to seven bytes.  A symbol that a context has not
+states are contexts of up to five bytes.  A symbol that a context has not
 seen follows the failure arc to the next shorter one, at the price of a backoff
 weight.  Failure arcs are followed once, when the automaton is built, so
 scoring is a single left-to-right walk that carries a state number and adds
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from docharvest.llm.common import LOWER, NOT_SPACE, fold, prefix_sums, read, span_hash, text_blocks, word_spans, work_table
 
 FOLDS, HELD_OUT = 7, 2
-CONTEXT = 7
+CONTEXT = 5
 STATE_SHARE = 1e-5
 WORD_SHARE = 1e-6  # words at least this frequent are looked up in the tasks, at most 1 / WORD_SHARE of them; the rest are joined
 DISCOUNT = 0.75
