@@ -9,12 +9,12 @@ linked when the Jaccard similarity of their sets reaches the threshold.
    agree on all minima of a band share a bucket.  A pair at similarity 0.8
    misses every bucket with probability below 3e-6.
 3. Within a bucket every member is compared with one leader, which is linear
-   in the bucket.  Signatures sort out hopeless pairs and full shingle sets
-   decide the rest.
-4. Linked documents form components.  Buckets that still hold several
-   components get a second leader, from another component.  Documents at
-   similarity 0.8 share about eleven buckets, so they meet, directly or
-   through a leader of their group, many times over.
+   in the bucket and joins most of each group.  Signatures sort out hopeless
+   pairs and full shingle sets decide the rest.
+4. Buckets that still hold several components are compared in full, in blocks
+   of bounded size.  Signatures first narrow them down to families of
+   documents that may be linked across components; each family's shingle sets
+   then meet once.  A block returns at most one link per member, never its pairs.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ from docharvest.llm.common import LOWER, NOT_SPACE, mix, prefix_sums, read, span
 from docharvest.llm.components import connected_components
 
 BANDS, ROWS = 42, 6
-TURNS = 2  # leaders that every bucket may get
+BLOCK_ROWS = 512  # documents of a bucket or family that are compared with each other or with another block at a time
+BLOCK_SHINGLES = 1 << 20  # bound on the shingles of a block, unless one document has more
 MULTIPLIERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 OFFSETS = mix(np.arange(1001, BANDS * ROWS + 1001, dtype=np.uint64))
 PLACES = mix(np.arange(2001, 2065, dtype=np.uint64)) | np.uint64(1)
@@ -136,15 +137,101 @@ def verified(pairs: DataFrame, sketch: DataFrame, docs: DataFrame, words: int, p
     )
     likely = work_table(sized.select("a", "b", "left", "right").mapInArrow(_agreeing(percent / 100 - 0.2), "a bigint, b bigint"), "likely-pairs")
     ids = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    chosen, segments = bloom_filter(ids.select(F.xxhash64("doc_id").alias("fingerprint")), ids.count())
-    texts = test_filter(docs.select("doc_id", "text").withColumn("fingerprint", F.xxhash64("doc_id")), chosen, segments).where("maybe")
-    sets = texts.select("doc_id", "text").mapInArrow(_sets(words), "doc_id bigint, shingles array<bigint>")
+    sets = texts_of(ids, docs).mapInArrow(_sets(words), "doc_id bigint, shingles array<bigint>")
     both = likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     enough = 100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)
     return work_table(both.where(enough).select("a", "b"), "near-links")
 
 
+def block_pairs(members: DataFrame, group: str, parts):
+    """``members`` once for every pair of blocks (low, high) of their group that has them; ``parts`` is the number of blocks.
+
+    Every two members of a group meet in some pair.  A group of one block is not copied.
+    """
+    sizes = members.groupBy(group).agg(parts.cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    spread = members.join(sizes, group).select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    return spread.select(*members.columns, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).groupBy(group, "low", "high")
+
+
+def stars(ids: np.ndarray, linked: np.ndarray) -> pa.Table:
+    """(a, b): every document with the first one that it reaches over the symmetric matrix ``linked``."""
+    label = np.arange(len(ids))
+    while True:
+        least = np.minimum(label, np.where(linked, label, len(ids)).min(axis=1, initial=len(ids)))
+        if (least == label).all():
+            break
+        label = least
+    moved = ids[label] != ids
+    return pa.table({"a": pa.array(ids[moved]), "b": pa.array(ids[label[moved]])})
+
+
+def _families(percent: int, least_share: float):
+    """Documents of one block pair whose sizes and signatures allow a link between their components."""
+
+    def run(block: pa.Table) -> pa.Table:
+        ids, component, size = (block[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
+        signatures = np.frombuffer(b"".join(block["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        likely = (component[:, None] != component) & (100 * np.minimum(size[:, None], size) >= percent * np.maximum(size[:, None], size))
+        for row in np.flatnonzero(likely.any(axis=1)):
+            likely[row] &= np.count_nonzero(signatures == signatures[row], axis=1) >= least_share * signatures.shape[1]
+        return stars(ids, likely)
+
+    return run
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Intersection sizes of all pairs of sets, as products of 0/1 matrices over the members that at least two sets have."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = times[column] > 1
+    place = np.cumsum(times > 1) - 1
+    owner, column = owner[common], place[column[common]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(sets), len(sets)), np.float64)
+    for low in range(0, int((times > 1).sum()), 4096):
+        part = slice(*np.searchsorted(column, [low, low + 4096]))
+        present = np.zeros((len(sets), 4096), np.float32)
+        present[owner[part], column[part] - low] = 1
+        total += present @ present.T
+    np.fill_diagonal(total, [len(s) for s in sets])
+    return total
+
+
+def _family_links(percent: int):
+    def run(block: pa.Table) -> pa.Table:
+        shingles = block["shingles"].combine_chunks()
+        bounds = np.concatenate([[0], np.cumsum(block["n_shingles"].to_numpy())])
+        flat = shingles.flatten().to_numpy()
+        shared = shared_counts([flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])])
+        size = np.diff(bounds)
+        return stars(block["doc_id"].to_numpy(), 100 * shared >= percent * (size[:, None] + size - shared))
+
+    return run
+
+
+def texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """(doc_id, text) of the documents in ``ids`` and of a few others: a Bloom filter keeps other texts out of the shuffles."""
+    chosen, segments = bloom_filter(ids.select(F.xxhash64("doc_id").alias("fingerprint")), ids.count())
+    texts = docs.select("doc_id", "text").withColumn("fingerprint", F.xxhash64("doc_id"))
+    return test_filter(texts, chosen, segments).where("maybe").select("doc_id", "text")
+
+
+def links_across(members: DataFrame, sketch: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the components which share a bucket; ``members`` has bucket, doc_id and component."""
+    several = members.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first != last")
+    signed = members.join(several.select("bucket"), "bucket").join(sketch.select("doc_id", "n_shingles", "signature"), "doc_id")
+    blocks = block_pairs(work_table(signed, "open-buckets"), "bucket", F.ceil(F.count("*") / BLOCK_ROWS))
+    likely = work_table(blocks.applyInArrow(_families(percent, percent / 100 - 0.15), "a bigint, b bigint"), "likely-links")
+    families = work_table(connected_components(likely).toDF("doc_id", "family"), "families")
+    sets = texts_of(families.select("doc_id"), docs).mapInArrow(_sets(words), "doc_id bigint, shingles array<bigint>")
+    whole = work_table(families.join(sets, "doc_id").withColumn("n_shingles", F.size("shingles").cast("bigint")), "family-sets")
+    parts = F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES), F.lit(1))
+    return work_table(block_pairs(whole, "family", parts).applyInArrow(_family_links(percent), "a bigint, b bigint"), "family-links")
+
+
 def near_links(docs: DataFrame, words: int, percent: int):
     """(links, sketch): pairs of documents that connect every group of near duplicates, and the table of set sizes."""
     sketch = work_table(docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(_sketch(words), SKETCH), "sketches")
@@ -154,22 +241,15 @@ def near_links(docs: DataFrame, words: int, percent: int):
     copies = work_table(sketch.select("doc_id", *code).join(groups, code).where("doc_id != b").select(F.col("doc_id").alias("a"), "b"), "copies")
     single = sketch.where("n_shingles > 0").join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
     members = single.select("doc_id", F.explode("bands").alias("bucket"))
-    links = copies
-    for turn in range(TURNS):
-        if turn:
-            labels = connected_components(links).toDF("doc_id", "component")
-            members = members.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        else:
-            members = members.withColumn("component", F.col("doc_id"))
-        # one order for all buckets: a group's first document then leads most of the buckets that its members share
-        order = F.struct(F.xxhash64("component", F.lit(turn)).alias("rank"), "component", "doc_id")
-        leaders = members.groupBy("bucket").agg(F.min(order).alias("leader"), F.min("component").alias("low"), F.max("component").alias("high"))
-        leaders = leaders.where("low != high").select("bucket", F.col("leader.doc_id").alias("b"), F.col("leader.component").alias("other"))
-        members = work_table(members.join(leaders, "bucket"), "open-buckets")
-        pairs = members.where("component != other").select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
-        links = links.union(verified(pairs, sketch, docs, words, percent))
-        members = members.select("doc_id", "bucket")
-    return links, sketch
+    # one order for all buckets: a group's first document then leads most of the buckets that its members share
+    order = F.struct(F.xxhash64("doc_id").alias("rank"), "doc_id")
+    leaders = members.groupBy("bucket").agg(F.min(order)["doc_id"].alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    members = work_table(members.join(leaders, "bucket"), "shared-buckets")
+    pairs = members.where("doc_id != b").select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
+    links = copies.union(verified(pairs, sketch, docs, words, percent))
+    labels = connected_components(links).toDF("doc_id", "component")
+    named = members.select("doc_id", "bucket").join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    return links.union(links_across(work_table(named, "named-buckets"), sketch, docs, words, percent)), sketch
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
