@@ -1,223 +1,148 @@
-"""Language-model scores from a weighted backoff automaton.
-
-The model predicts the next byte of lower-cased, single-spaced text.  Its
-states are contexts of up to five bytes.  A symbol that a context has not
-seen follows the failure arc to the next shorter one, at the price of a backoff
-weight.  Failure arcs are followed once, when the automaton is built, so
-scoring is a single left-to-right walk that carries a state number and adds
-log-probabilities.
-
-A context becomes a state if it makes up at least ``STATE_SHARE`` of the
-training text.  Hence there are at most ``1 / STATE_SHARE`` states per
-length, however large the corpus, and the automaton can be broadcast.  The counts
-behind it, and the word counts of the baseline score, cover all training text.
+"""Language-model scores from a weighted backoff automaton over words.
+
+A text is its lower-cased words and one end token.  Word pairs become arcs of
+the automaton: the state is the last word, and an arc carries the smoothed
+log-probability of the next one.  A word without an arc from the current state
+takes the failure arc to the empty history, at the price of the state's
+backoff weight; there every word has a probability by its count, and all words
+never seen share one.  Scoring passes each text once from left to right.
+
+Word and pair counts cover all training text and stay in Spark tables.  Only
+words and pairs that make up a set share of it enter the automaton, so it has
+at most ``1 / WORD_SHARE`` states and ``1 / PAIR_SHARE`` arcs however large the
+corpus, and can be broadcast.  Rarer words are joined to their counts instead.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docharvest.llm.common import LOWER, NOT_SPACE, fold, prefix_sums, read, span_hash, text_blocks, word_spans, work_table
 
 FOLDS, HELD_OUT = 7, 2
-CONTEXT = 5
-STATE_SHARE = 1e-5
-WORD_SHARE = 1e-6  # words at least this frequent are looked up in the tasks, at most 1 / WORD_SHARE of them; the rest are joined
+WORD_SHARE, PAIR_SHARE = 1e-6, 2e-7
 DISCOUNT = 0.75
-END, SPACE = 0x0A + 1, 0x20 + 1  # symbols are bytes plus one; 0 stands before the start of a text
-WORD, SEQUENCE = 0, 1
-LANES = 2048
 MERGED_BLOCKS = 6  # blocks whose counts are merged in a task before Spark adds them up; bounds its memory
 
 
-def symbols(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray):
-    """The block as one symbol string, every word followed by a space or, at the end of a document, END.
+def word_hashes(data: np.ndarray, offsets: np.ndarray):
+    """Hashes of a block's lower-cased words and the index of each document's first word."""
+    data = LOWER[data]
+    starts, ends, first = word_spans(data, offsets, NOT_SPACE)
+    return span_hash(prefix_sums(data), starts, ends).view(np.int64), first
 
-    Returns the symbols and each document's range in them.  A document without words is a lone END.
-    """
-    sizes = ends - starts + 1
-    wordless = np.flatnonzero(np.diff(first) == 0)
-    stops = np.concatenate([[0], np.cumsum(sizes)])
-    before = np.searchsorted(wordless, np.arange(len(first)))  # lone ENDs in front of each document
-    bounds = stops[first] + before
-    text = np.full(bounds[-1], END, dtype=np.uint8)
-    document = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    place = np.repeat(stops[:-1] + before[document] - starts, sizes - 1)
-    inside = np.arange(int((sizes - 1).sum())) - np.repeat(np.cumsum(sizes - 1) - (sizes - 1), sizes - 1) + np.repeat(starts, sizes - 1)
-    text[inside + place] = data[inside] + 1
-    gaps = stops[1:] - 1 + before[document]
-    text[gaps] = SPACE
-    text[bounds[1:] - 1] = END
-    return text, bounds
-
-
-def _summed(keys, counts):
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
-    found, place = np.unique(keys, return_inverse=True)
-    return found, np.bincount(place, weights=counts, minlength=len(found)).astype(np.int64)
-
-
-def _count(batches):
-    """Counts of word hashes and of byte sequences (context and symbol) over a few blocks of training texts at a time."""
-    held = {WORD: ([], []), SEQUENCE: ([], [])}
-
-    def add(kind, keys):
-        found, times = np.unique(keys, return_counts=True)
-        held[kind][0].append(found)
-        held[kind][1].append(times)
-
-    def flushed():
-        for kind, (keys, counts) in held.items():
-            if keys:
-                found, times = _summed(keys, counts)
-                held[kind] = ([], [])
-                for low in range(0, len(found), 100_000):
-                    part = slice(low, low + 100_000)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(found[part]), kind, np.int32)), pa.array(found[part].view(np.int64)), pa.array(times[part])],
-                        names=["kind", "key", "n"],
-                    )
-
-    for batch in batches:
-        for _, _, data, offsets in text_blocks(batch.column(0)):
-            data = LOWER[data]
-            starts, ends, first = word_spans(data, offsets, NOT_SPACE)
-            add(WORD, span_hash(prefix_sums(data), starts, ends))
-            text, bounds = symbols(data, starts, ends, first)
-            text = np.concatenate([[END], text]).astype(np.uint64)
-            since = np.arange(len(text) - 1) - np.repeat(bounds[:-1], np.diff(bounds))
-            keys = text[1:].copy()
-            padded = np.concatenate([np.zeros(CONTEXT, np.uint64), text])
-            for k in range(1, CONTEXT + 1):
-                earlier = padded[CONTEXT + 1 - k : CONTEXT + 1 - k + len(keys)]
-                keys |= np.where(since >= k - 1, earlier, 0).astype(np.uint64) << np.uint64(8 * k)
-            add(SEQUENCE, keys)
-            if len(held[WORD][0]) == MERGED_BLOCKS:
-                yield from flushed()
-    yield from flushed()
+
+def find(table: np.ndarray, keys: np.ndarray):
+    """Places of ``keys`` in a sorted table, and which of them are in it."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return place, table[place] == keys
 
 
 class Automaton:
-    """Dense transition tables over the symbols that occur in training; all other symbols share one column."""
-
-    def __init__(self, contexts: dict[int, dict[int, dict[int, int]]]):
-        """``contexts``: length -> context (packed symbols) -> symbol -> count."""
-        seen = sorted(contexts.get(0, {}).get(0, {}))
-        self.column = np.full(256, len(seen), dtype=np.int64)
-        self.column[seen] = np.arange(len(seen))
-        width = len(seen) + 1
-        place, rows = {}, []
-        for length in range(CONTEXT + 1):
-            for context, following in contexts.get(length, {}).items():
-                shorter = context & ((1 << (8 * (length - 1))) - 1) if length else None
-                lower = rows[place[length - 1, shorter]] if length else np.full(width, 1 / 255)
-                total = sum(following.values())
-                row = lower * (DISCOUNT * len(following) / total)
-                for symbol, n in following.items():
-                    row[self.column[symbol]] += (n - DISCOUNT) / total
-                place[length, context] = len(rows)
-                rows.append(row)
-        if not rows:
-            place[0, 0], rows = 0, [np.full(width, 1 / 255)]
-        self.weight = np.log10(np.array(rows)).astype(np.float32)
-        self.next = np.zeros((len(rows), width), dtype=np.int32)
-        for (length, context), state in place.items():
-            for symbol in seen:
-                self.next[state, self.column[symbol]] = self._reached(place, length, context, symbol)
-        self.start = self._reached(place, 0, 0, END)
-        if self.start:
-            self.next[:, self.column[END]] = self.start  # a new document forgets the last one
-
-    @staticmethod
-    def _reached(place, length, context, symbol):
-        longer = (context << 8) | symbol
-        for size in range(min(length + 1, CONTEXT), 0, -1):
-            state = place.get((size, longer & ((1 << (8 * size)) - 1)))
-            if state is not None:
-                return state
-        return 0
-
-    def tables(self):
-        """What ``walk`` needs, as plain arrays to broadcast."""
-        return self.column, self.next, self.weight, self.start
-
-
-def walk(tables, text: np.ndarray) -> np.ndarray:
-    """Log-probability of every symbol of a string that starts at the beginning of a document.
-
-    The string is cut into lanes that advance together.  A lane reads the few
-    symbols before its own first, after which its state is the same as in one
-    long walk.
+    """States 0 to V-1 are the frequent words in the order of their hashes; V is a text's start, and as a word its end.
+
+    Words outside the table have number V + 1, which has no arcs and backoff weight 0.
     """
-    column, arcs, weights, start = tables
-    steps = -(-len(text) // LANES) if len(text) > LANES * 4 * CONTEXT else len(text)
-    lanes = -(-len(text) // steps)
-    padded = np.concatenate([np.full(CONTEXT, column[END]), column[text], np.zeros(lanes * steps - len(text), np.int64)])
-    begin = np.arange(lanes) * steps
-    state = np.full(lanes, start, dtype=np.int64)
-    width = arcs.shape[1]
-    arcs, weights = arcs.ravel(), weights.ravel()
-    for k in range(CONTEXT):
-        state = arcs[state * width + padded[begin + k]].astype(np.int64)
-    out = np.empty((steps, lanes), dtype=np.float32)
-    for k in range(steps):
-        arc = state * width + padded[begin + CONTEXT + k]
-        out[k] = weights[arc]
-        state = arcs[arc].astype(np.int64)
-    return out.T.ravel()[: len(text)]
-
-
-def build_automaton(counts: DataFrame) -> Automaton:
-    """The automaton of the counted byte sequences; only contexts frequent enough to be states reach the driver."""
-    sequences = counts.where(F.col("kind") == SEQUENCE)
-    total = sequences.agg(F.sum("n")).first()[0] or 0
-    by_length = sequences.select(F.explode(F.sequence(F.lit(0), F.lit(CONTEXT))).alias("length"), "key", "n")
-    context = F.expr("shiftrightunsigned(key, 8) & (shiftleft(1L, 8 * length) - 1)")
-    parts = by_length.select("length", context.alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("symbol"), "n")
-    complete = F.expr("length = 0 OR shiftrightunsigned(context, 8 * (length - 1)) != 0")
-    arcs = parts.where(complete).groupBy("length", "context", "symbol").agg(F.sum("n").alias("n"))
-    size = F.sum("n").over(Window.partitionBy("length", "context"))  # at most 255 rows each
-    kept = arcs.withColumn("size", size).where((F.col("size") >= total * STATE_SHARE) | (F.col("length") == 0)).drop("size")
-    contexts: dict = {}
-    for length, context, symbol, n in zip(*(c.to_pylist() for c in kept.toArrow().columns)):
-        contexts.setdefault(length, {}).setdefault(context, {})[symbol] = n
-    return Automaton(contexts)
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, texts: int, total: float):
+        """``words``: sorted hashes with their ``counts``; ``total``: the add-one total of all tokens and distinct tokens."""
+        self.words, self.size = words, len(words) + 2
+        self.counts = np.concatenate([counts, [texts, 0]]).astype(float)
+        self.single = np.log10(self.counts + 1) - np.log10(total)
+        self.backoff = np.zeros(self.size)
+        self.arcs, self.weight = np.zeros(0, np.int64), np.zeros(0)
+
+    def add_arcs(self, arcs: np.ndarray, counts: np.ndarray):
+        """Take in pair counts; an arc's number is state * size + word."""
+        order = np.argsort(arcs)
+        self.arcs, counts = arcs[order], counts[order]
+        state, word = np.divmod(self.arcs, self.size)
+        share = (counts - DISCOUNT) / self.counts[state]
+        rest = 1 - np.bincount(state, weights=share, minlength=self.size)
+        self.backoff = np.log10(rest)
+        self.weight = np.log10(share + rest[state] * 10 ** self.single[word])
+
+    def read(self, hashes: np.ndarray, first: np.ndarray):
+        """Word numbers of a block with every text's end, the state before each, and the texts' bounds."""
+        place, known = find(self.words, hashes)
+        word = np.insert(np.where(known, place, self.size - 1), first[1:], self.size - 2)
+        return word, np.concatenate([[self.size - 2], word[:-1]]), first + np.arange(len(first))
+
+    def walk(self, word: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """Log-probability of every word from the state before it: its arc, or the failure arc and the word alone."""
+        place, found = find(self.arcs, state * self.size + word)
+        alone = self.backoff[state] + self.single[word]
+        return np.where(found, self.weight[place], alone) if len(self.arcs) else alone
+
+
+def counted(texts: DataFrame, keys_of) -> DataFrame:
+    """(key, n): how often ``keys_of(word hashes, first words)`` yields each key over all texts."""
+
+    def merged(held):
+        keys, counts = (np.concatenate(part) for part in zip(*held))
+        found, place = np.unique(keys, return_inverse=True)
+        times = np.bincount(place, weights=counts, minlength=len(found)).astype(np.int64)
+        for low in range(0, len(found), 100_000):
+            part = slice(low, low + 100_000)
+            yield pa.RecordBatch.from_arrays([pa.array(found[part]), pa.array(times[part])], names=["key", "n"])
+
+    def run(batches):
+        held = []
+        for batch in batches:
+            for _, _, data, offsets in text_blocks(batch.column(0)):
+                held.append(np.unique(keys_of(*word_hashes(data, offsets)), return_counts=True))
+                if len(held) == MERGED_BLOCKS:
+                    yield from merged(held)
+                    held = []
+        if held:
+            yield from merged(held)
+
+    return texts.select("text").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _frequent(counts: DataFrame, least: float):
+    """Keys and counts of at least ``least``, in the order of the keys; the share behind ``least`` bounds their number."""
+    found = counts.where(F.col("n") >= max(2.0, least)).toArrow()
+    keys, times = found["key"].to_numpy(), found["n"].to_numpy()
+    order = np.argsort(keys)
+    return keys[order], times[order]
+
+
+def _pairs(shared):
+    def keys_of(hashes, first):
+        model = shared.value
+        word, state, _ = model.read(hashes, first)
+        return (state * model.size + word)[(word < model.size - 1) & (state < model.size - 1)]
+
+    return keys_of
 
 
 SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
 
 
-def _scorer(model, unit: float):
+def _scorer(shared):
     def run(batches):
-        automaton, words, counts, end_count = model.value
-        gain = np.log10(counts + 1.0)
+        model = shared.value
         for batch in batches:
             ids, texts = batch.columns
-            out = [[] for _ in range(5)]
+            out, rare = [np.zeros((4, 0))], []
             for _, _, data, offsets in text_blocks(texts):
-                data = LOWER[data]
-                starts, ends, first = word_spans(data, offsets, NOT_SPACE)
-                hashes = span_hash(prefix_sums(data), starts, ends).view(np.int64)
-                place = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
-                known = words[place] == hashes if len(words) else np.zeros(len(hashes), bool)
-                sums = np.concatenate([[0.0], np.cumsum(np.where(known, gain[place] if len(words) else 0.0, 0.0))])
-                times = np.concatenate([[0], np.cumsum(known)])
-                text, bounds = symbols(data, starts, ends, first)
-                walked = np.concatenate([[0.0], np.cumsum(walk(automaton, text), dtype=np.float64)])
-                size = np.diff(first) + 1
-                out[0].append(size)
-                out[1].append(np.diff(times[first]) + (end_count > 0))
-                out[2].append(np.diff(sums[first]) + np.log10(end_count + 1.0) - size * unit)
-                out[3].append(np.diff(walked[bounds]))
-                rare, at = hashes[~known], np.concatenate([[0], np.cumsum(~known)])[first]
-                out[4].extend(rare[a:b] for a, b in zip(at[:-1], at[1:]))
-            flat = [np.concatenate(x) if x else np.zeros(0) for x in out[:4]]
+                hashes, first = word_hashes(data, offsets)
+                word, state, bounds = model.read(hashes, first)
+                values = np.stack([np.ones(len(word)), model.counts[word] > 0, model.single[word], model.walk(word, state)])
+                out.append(np.add.reduceat(values, bounds[:-1], axis=1))
+                unknown = np.delete(word, bounds[1:] - 1) == model.size - 1
+                at = np.concatenate([[0], np.cumsum(unknown)])[first]
+                hashes = hashes[unknown]
+                rare.extend(hashes[a:b] for a, b in zip(at[:-1], at[1:]))
+            size, known, base, score = np.concatenate(out, axis=1)
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(flat[0].astype(np.int64)), pa.array(flat[1].astype(np.int64)), pa.array(flat[2].astype(float)),
-                 pa.array(flat[3].astype(float)), pa.array(out[4], pa.list_(pa.int64()))],
+                [ids, pa.array(size.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score), pa.array(rare, pa.list_(pa.int64()))],
                 names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
             )
 
@@ -230,33 +155,32 @@ def score_texts(docs: DataFrame) -> DataFrame:
     Columns: doc_id, held_out, n_tokens, n_known, train_tokens, base_score,
     score.  Texts whose id falls in the held-out fold are scored but not
     learned from.  A null text counts as empty; an empty text is its end
-    token alone.  Repeated rows are learned from and scored each time.  If nothing can be
-    learned, every byte is equally likely.  Other columns are not read.
+    token alone.  Repeated rows are learned from and scored each time.  If
+    nothing can be learned, both scores are 0.  Other columns are not read.
     """
-    texts = docs.select("doc_id", "text")
+    spark, texts = docs.sparkSession, docs.select("doc_id", "text")
     train = texts.where(fold("doc_id", FOLDS) != HELD_OUT)
-    counts = work_table(
-        train.select("text").mapInArrow(_count, "kind int, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n")), "text-counts"
-    )
-    words = counts.where(F.col("kind") == WORD).select(F.col("key").alias("word"), "n")
+    words = work_table(counted(train, lambda hashes, first: hashes), "word-counts")
     ends = train.count()
     found = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     train_tokens, distinct = found[0] + ends, found[1] + (ends > 0)
-    unit = float(np.log10(train_tokens + distinct + 1))
-    frequent = words.where(F.col("n") >= max(2, train_tokens * WORD_SHARE)).orderBy("word").toArrow()
-    table = [frequent[c].to_numpy() for c in ("word", "n")]
-    model = docs.sparkSession.sparkContext.broadcast((build_automaton(counts).tables(), *table, ends))
-    scored = work_table(texts.mapInArrow(_scorer(model, unit), SCORED).withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(words, "word")
+    model = Automaton(*_frequent(words, train_tokens * WORD_SHARE), ends, train_tokens + distinct + 1)
+    pairs = work_table(counted(train, _pairs(spark.sparkContext.broadcast(model))), "pair-counts")
+    whole = Automaton(model.words, model.counts[:-2], ends, train_tokens + distinct + 1)
+    whole.add_arcs(*_frequent(pairs, train_tokens * PAIR_SHARE))
+    scored = texts.mapInArrow(_scorer(spark.sparkContext.broadcast(whole)), SCORED).withColumn("row", F.monotonically_increasing_id())
+    scored = work_table(scored, "text-scores")
+    rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key")
     gains = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"))
+    gain = F.coalesce("gain", F.lit(0.0))  # a rare word has no arcs, so its count adds the same to both scores
     return scored.drop("rare").join(gains, "row", "left").select(
         "doc_id",
         (fold("doc_id", FOLDS) == HELD_OUT).alias("held_out"),
         "n_tokens",
         (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("base_score") + gain).alias("base_score"),
+        (F.col("score") + gain).alias("score"),
     )
 
 

@@ -152,7 +152,9 @@ def block_pairs(members: DataFrame, group: str, parts):
     sizes = members.groupBy(group).agg(parts.cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     spread = members.join(sizes, group).select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    return spread.select(*members.columns, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).groupBy(group, "low", "high")
+    pairs = spread.select(*members.columns, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    # dealt by pair: left to itself Spark would keep the join's partitioning, with a whole group in one task
+    return pairs.repartition(group, "low", "high").groupBy(group, "low", "high")
 
 
 def stars(ids: np.ndarray, linked: np.ndarray) -> pa.Table:

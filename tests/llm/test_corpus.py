@@ -97,6 +97,24 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_duplicates_follow_chains_in_crowded_buckets(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 8)  # several blocks in every large bucket and family
+    random = np.random.default_rng(4)
+    words, texts = sentence(random, 200).split(), []
+    for i in range(60):  # each text differs a little from the last, so its first and last ones have little in common
+        for place in random.integers(0, 200, random.integers(1, 9)):
+            words[place] = f"new{i}x{place}"
+        texts.append((i + 5, " ".join(words)))
+    got = near_dedup.near_duplicate_groups(documents(spark, texts), words=4, percent=80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_components(texts, 4, 80)
+
+
+def test_shared_counts_match_set_intersections():
+    random = np.random.default_rng(5)
+    sets = [np.unique(random.integers(0, 9000, n)) for n in (0, 1, 400, 5000, 7000, 7000)]
+    assert near_dedup.shared_counts(sets).tolist() == [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+
+
 def test_near_duplicates_of_odd_and_empty_tables(odd, empty):
     got = near_dedup.near_duplicate_groups(odd).collect()
     assert len(got) == len(ODD)
@@ -216,18 +234,30 @@ def test_language_model_counts_and_probabilities(spark, odd, empty):
     assert language_model.score_texts(empty).count() == 0
 
 
-def test_automaton_is_a_distribution_and_lanes_do_not_matter():
-    contexts = {0: {0: {98: 4, 99: 2, language_model.END: 2}}, 1: {98: {99: 2, 98: 1}, language_model.END: {98: 2}}}
-    model = language_model.Automaton(contexts)
-    unseen = 255 - (model.weight.shape[1] - 1)
-    odds = 10.0 ** model.weight.astype(float)
-    assert np.allclose(odds[:, :-1].sum(axis=1) + unseen * odds[:, -1], 1, atol=1e-5)
-    text = np.random.default_rng(2).choice([98, 99, 120, language_model.END], 200_000).astype(np.uint8)
-    state, expected = model.start, []
-    for symbol in text[:60_000]:
-        expected.append(model.weight[state, model.column[symbol]])
-        state = model.next[state, model.column[symbol]]
-    assert np.allclose(language_model.walk(model.tables(), text)[:60_000], expected)
+def test_automaton_is_a_distribution_from_every_state():
+    words, counts, texts = np.array([-5, 3, 9]), np.array([4, 3, 2]), 2
+    total = counts.sum() + texts + 4 + 1
+    model = language_model.Automaton(words, counts, texts, total)
+    # from a text's start (3) to -5 twice, then -5 -5, -5 3 and 3 end
+    model.add_arcs(np.array([3 * 5 + 0, 0 * 5 + 1, 0 * 5 + 0, 1 * 5 + 3]), np.array([2, 2, 1, 2]))
+    everything = np.arange(5)
+    for state in everything:
+        odds = 10 ** model.walk(everything, np.full(5, state))
+        assert odds.sum() == pytest.approx(1)
+    assert model.walk(np.array([1]), np.array([0]))[0] > model.single[1]
+
+
+def test_language_model_beats_word_counts_on_unseen_texts(spark):
+    random = np.random.default_rng(8)
+    follows = {w: random.integers(0, 60, 3) for w in range(60)}  # every word has three possible successors
+    texts = []
+    for i in range(400):
+        chain = [int(random.integers(60))]
+        while len(chain) < 40:
+            chain.append(int(random.choice(follows[chain[-1]])))
+        texts.append((i, " ".join(f"w{w}" for w in chain)))
+    unseen = [r for r in language_model.score_texts(documents(spark, texts)).collect() if r.held_out]
+    assert unseen and all(r.score > 0.6 * r.base_score for r in unseen)
 
 
 def test_license_scan(spark, odd, empty):
