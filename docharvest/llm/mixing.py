@@ -56,7 +56,11 @@ def domain_totals(members: DataFrame, width: int, misses) -> np.ndarray:
 
 
 def fit_misses(members: DataFrame, targets: np.ndarray, steps: int = STEPS, tolerance: float = TOLERANCE):
-    """The relative misses of each descent step, until every domain is within ``tolerance`` of its share."""
+    """The relative misses of each descent step, until every domain is within ``tolerance`` of its share.
+
+    Descent also ends when a step moves no domain by a tenth of ``tolerance``:
+    rates at their bounds can leave a small miss that no further step removes.
+    """
     misses: list[np.ndarray] = []
     present = full = domain_totals(members, len(targets), misses)
     reachable = (full > 0) & (targets > 0)
@@ -67,10 +71,12 @@ def fit_misses(members: DataFrame, targets: np.ndarray, steps: int = STEPS, tole
     wanted = shares * (full[reachable] / shares[reachable]).min()
     for _ in range(steps):
         miss = np.where(full > 0, (present - wanted) / np.maximum(full, 1), 0)
-        if np.abs(miss).max() < tolerance or (len(misses) > 1 and np.allclose(miss, misses[-1], atol=tolerance / 100)):
+        if np.abs(miss).max() < tolerance:
             break
         misses.append(miss)
-        present = domain_totals(members, len(targets), misses)
+        before, present = present, domain_totals(members, len(targets), misses)
+        if (np.abs(present - before) < tolerance / 10 * np.maximum(full, 1)).all():
+            break
     return misses
 
 
