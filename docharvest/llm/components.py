@@ -2,7 +2,8 @@
 
 Each step is a grouped minimum and a join, so no node's neighbours are ever
 gathered in one place.  Edges are written to the shared folder after each
-round; a lost executor re-reads them.
+round; a lost executor re-reads them.  Rounds end as soon as every component
+is a star around its smallest node, which links that already are stars need none for.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("b", "a").toDF("a", "b"))
     # stored, so that the join reads two plain shuffles and Spark can split a hub's edges over tasks
     least = work_table(both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")), "component-minima")
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
+    # one row for each edge at most; the small star removes repeated ones
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -28,6 +30,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return least.select("a", F.col("root").alias("b")).union(moved).distinct()
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one smaller neighbour or only larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(edges.select("b", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
+    return nodes.where("ups > 1 or (ups = 1 and least = 0)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (columns a, b); a component is named by its smallest node.
 
@@ -36,12 +45,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = work_table(
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "component-edges"
     )
-    state = None
-    while True:
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:  # a whole round changed nothing: every component is a star around its smallest node
-            break
-        state = now
+    while not _all_stars(edges):
         edges = work_table(_small_star(_large_star(edges)), "component-edges")
     roots = edges.select("b").distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots.select("b", "b"))

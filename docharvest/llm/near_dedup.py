@@ -248,10 +248,10 @@ def near_links(docs: DataFrame, words: int, percent: int):
     leaders = members.groupBy("bucket").agg(F.min(order)["doc_id"].alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = work_table(members.join(leaders, "bucket"), "shared-buckets")
     pairs = members.where("doc_id != b").select(F.greatest("doc_id", "b").alias("a"), F.least("doc_id", "b").alias("b")).distinct()
-    links = copies.union(verified(pairs, sketch, docs, words, percent))
-    labels = connected_components(links).toDF("doc_id", "component")
+    labels = connected_components(copies.union(verified(pairs, sketch, docs, words, percent))).toDF("doc_id", "component")
     named = members.select("doc_id", "bucket").join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    return links.union(links_across(work_table(named, "named-buckets"), sketch, docs, words, percent)), sketch
+    # the components found so far stand for the links that formed them
+    return labels.toDF("a", "b").union(links_across(work_table(named, "named-buckets"), sketch, docs, words, percent)), sketch
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
