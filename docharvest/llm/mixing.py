@@ -42,17 +42,17 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 def domain_totals(members: DataFrame, width: int, misses) -> np.ndarray:
     """Expected tokens of every domain at the rates that ``misses`` lead to."""
+    names = [f"domain_{d}" for d in range(width)]
 
     def run(batches):
         total = np.zeros(width)
         for batch in batches:
             p = _matrix(batch.column("probabilities"), width)
             total += (np.asarray(batch.column("tokens"), dtype=np.float64) * _rates(p, misses)) @ p
-        yield pa.RecordBatch.from_arrays([pa.array(range(width), pa.int32()), pa.array(total)], names=["domain", "tokens"])
+        yield pa.RecordBatch.from_arrays([pa.array([t]) for t in total], names=names)
 
-    parts = members.select("tokens", "probabilities").mapInArrow(run, "domain int, tokens double")
-    found = dict(parts.groupBy("domain").agg(F.sum("tokens")).collect())  # one row per domain
-    return np.array([found.get(d, 0.0) for d in range(width)])
+    parts = members.select("tokens", "probabilities").mapInArrow(run, ", ".join(f"{name} double" for name in names))
+    return np.array([found or 0.0 for found in parts.agg(*(F.sum(name) for name in names)).first()])
 
 
 def fit_misses(members: DataFrame, targets: np.ndarray, steps: int = STEPS, tolerance: float = TOLERANCE):
