@@ -69,6 +69,33 @@ def snapshot_page_keys(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def refresh_plan(files: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Stored files that need a new download: empty ones, and those whose page has other bytes now.
+
+    A page's bytes are compared by their SHA-256, taken before any shuffle.
+    """
+    pages = successful(fetches).select(
+        "site_id", "url", snapshot_name("url").alias("file_name"), "fetch_id", "fetched_at", F.sha2("content", 256).alias("digest")
+    )
+    columns = ["site_id", "url", "fetch_id", "fetched_at", "digest"]
+    current = latest_by(pages, ["site_id", "url"], columns).select(
+        "site_id", "url", F.col("fetch_id").alias("current_fetch_id"), F.col("digest").alias("current_digest")
+    )
+    files = files.select("path", "site_id", "file_name", "length", "modified_at").distinct()
+    before = files.select("path", "site_id", "file_name", "modified_at").join(pages, ["site_id", "file_name"]).where("fetched_at <= modified_at")
+    stored = latest_by(before, "path", columns).select("path", "url", F.col("fetch_id").alias("stored_fetch_id"), "digest")
+    reason = F.when(F.col("length") == 0, "empty").when(F.col("digest") != F.col("current_digest"), "changed")
+    compared = files.join(stored, "path", "left").join(current, ["site_id", "url"], "left").withColumn("reason", reason)
+    return compared.where("reason is not null").select(
+        "path", "site_id", "file_name", "reason", "url", "stored_fetch_id", "current_fetch_id"
+    )
+
+
+def snapshot_refresh_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Stored snapshots to download again, with the reason and the two fetches that differ."""
+    return refresh_plan(read_table(spark, root, "snapshot_files"), read_table(spark, root, "page_fetches"))
+
+
 def choose_downloads(plan: DataFrame, responses: DataFrame, order="first_target_id") -> DataFrame:
     """Per (site_id, file_name): the successful download of the URL with the smallest ``order``.
 
@@ -155,3 +182,20 @@ SELECT path, site_id, file_name, replace(file_name, '.html', '') AS page_key,
        timezone('UTC', modified_at) AS modified_at
 FROM snapshot_files
 """
+
+SNAPSHOT_REFRESH_PLAN_SQL = """
+WITH pages AS (
+  SELECT DISTINCT site_id, url, regexp_extract(url, '[^/]*$') || '.html' AS file_name, fetch_id, fetched_at, sha256(content) AS digest
+  FROM page_fetches WHERE status = 200 AND content IS NOT NULL
+), files AS (SELECT DISTINCT path, site_id, file_name, length, modified_at FROM snapshot_files),
+stored AS (
+  SELECT f.path, p.* FROM files f JOIN pages p USING (site_id, file_name) WHERE p.fetched_at <= f.modified_at
+  QUALIFY row_number() OVER (PARTITION BY f.path ORDER BY p.fetched_at DESC, p.fetch_id DESC) = 1
+), newest AS (
+  SELECT * FROM pages QUALIFY row_number() OVER (PARTITION BY site_id, url ORDER BY fetched_at DESC, fetch_id DESC) = 1
+)
+SELECT f.path, f.site_id, f.file_name, CASE WHEN f.length = 0 THEN 'empty' ELSE 'changed' END AS reason,
+       s.url, s.fetch_id AS stored_fetch_id, n.fetch_id AS current_fetch_id
+FROM files f LEFT JOIN stored s ON s.path = f.path LEFT JOIN newest n ON n.site_id = s.site_id AND n.url = s.url
+WHERE f.length = 0 OR s.digest <> n.digest
+"""
