@@ -7,10 +7,11 @@ takes the failure arc to the empty history, at the price of the state's
 backoff weight; there every word has a probability by its count, and all words
 never seen share one.  Scoring passes each text once from left to right.
 
-Word and pair counts cover all training text and stay in Spark tables.  Only
-words and pairs that make up a set share of it enter the automaton, so it has
-at most ``1 / WORD_SHARE`` states and ``1 / PAIR_SHARE`` arcs however large the
-corpus, and can be broadcast.  Rarer words are joined to their counts instead.
+Word and pair counts cover all training text and stay in Spark tables.  The most
+frequent enter the automaton, at most ``HELD_WORDS`` states and ``HELD_PAIRS``
+arcs however large the corpus, so it can be broadcast.  Texts are joined to the
+tables for all others: every pair seen in training counts, and these bounds
+change only where a score is computed, not its value.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from docharvest.llm.common import LOWER, NOT_SPACE, fold, prefix_sums, read, span_hash, text_blocks, word_spans, work_table
 
 FOLDS, HELD_OUT = 7, 2
-WORD_SHARE, PAIR_SHARE = 1e-6, 2e-7
+HELD_WORDS, HELD_PAIRS = 1_000_000, 3_000_000
+EDGE = 0  # stands for the hash of a text's start and of its end token
 DISCOUNT = 0.75
 MERGED_BLOCKS = 6  # blocks whose counts are merged in a task before Spark adds them up; bounds its memory
 
@@ -57,13 +59,19 @@ class Automaton:
         self.backoff = np.zeros(self.size)
         self.arcs, self.weight = np.zeros(0, np.int64), np.zeros(0)
 
-    def add_arcs(self, arcs: np.ndarray, counts: np.ndarray):
-        """Take in pair counts; an arc's number is state * size + word."""
+    def add_arcs(self, arcs: np.ndarray, counts: np.ndarray, successors: np.ndarray | None = None):
+        """Take in pair counts; an arc's number is state * size + word.
+
+        ``successors``: each state's number of distinct next words, needed if ``arcs`` are not all there are.
+        """
         order = np.argsort(arcs)
         self.arcs, counts = arcs[order], counts[order]
         state, word = np.divmod(self.arcs, self.size)
         share = (counts - DISCOUNT) / self.counts[state]
-        rest = 1 - np.bincount(state, weights=share, minlength=self.size)
+        if successors is None:
+            rest = 1 - np.bincount(state, weights=share, minlength=self.size)
+        else:
+            rest = np.where(self.counts > 0, DISCOUNT * successors / np.maximum(self.counts, 1), 1)
         self.backoff = np.log10(rest)
         self.weight = np.log10(share + rest[state] * 10 ** self.single[word])
 
@@ -73,6 +81,9 @@ class Automaton:
         word = np.insert(np.where(known, place, self.size - 1), first[1:], self.size - 2)
         return word, np.concatenate([[self.size - 2], word[:-1]]), first + np.arange(len(first))
 
+    def has_arc(self, word: np.ndarray, state: np.ndarray) -> np.ndarray:
+        return find(self.arcs, state * self.size + word)[1]
+
     def walk(self, word: np.ndarray, state: np.ndarray) -> np.ndarray:
         """Log-probability of every word from the state before it: its arc, or the failure arc and the word alone."""
         place, found = find(self.arcs, state * self.size + word)
@@ -80,70 +91,126 @@ class Automaton:
         return np.where(found, self.weight[place], alone) if len(self.arcs) else alone
 
 
-def counted(texts: DataFrame, keys_of) -> DataFrame:
-    """(key, n): how often ``keys_of(word hashes, first words)`` yields each key over all texts."""
+def with_edges(hashes: np.ndarray, first: np.ndarray):
+    """Hashes of a block's tokens, every text's end among them, and of the token before each."""
+    word = np.insert(hashes, first[1:], EDGE)
+    return word, np.concatenate([[EDGE], word[:-1]])
+
+
+def pair_key(state: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for two hashes; ``PAIR_KEY`` is the same in SQL."""
+    turned = state.view(np.uint64)
+    return ((turned << np.uint64(1)) | (turned >> np.uint64(63))).view(np.int64) ^ word
+
+
+PAIR_KEY = "(shiftleft(state, 1) | shiftrightunsigned(state, 63)) ^ word"
+
+
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """(state, word, n): how often each word follows each other one over all texts, starts and ends included."""
 
-    def merged(held):
-        keys, counts = (np.concatenate(part) for part in zip(*held))
-        found, place = np.unique(keys, return_inverse=True)
-        times = np.bincount(place, weights=counts, minlength=len(found)).astype(np.int64)
-        for low in range(0, len(found), 100_000):
-            part = slice(low, low + 100_000)
-            yield pa.RecordBatch.from_arrays([pa.array(found[part]), pa.array(times[part])], names=["key", "n"])
+    def merged(state, word, counts):
+        _, at, place = np.unique(pair_key(state, word), return_index=True, return_inverse=True)
+        return state[at], word[at], np.bincount(place, weights=counts, minlength=len(at)).astype(np.int64)
+
+    def sent(held):
+        columns = merged(*(np.concatenate(part) for part in zip(*held)))
+        for low in range(0, len(columns[0]), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c[low : low + 100_000]) for c in columns], names=["state", "word", "n"])
 
     def run(batches):
         held = []
         for batch in batches:
             for _, _, data, offsets in text_blocks(batch.column(0)):
-                held.append(np.unique(keys_of(*word_hashes(data, offsets)), return_counts=True))
+                word, state = with_edges(*word_hashes(data, offsets))
+                held.append(merged(state, word, np.ones(len(word))))
                 if len(held) == MERGED_BLOCKS:
-                    yield from merged(held)
+                    yield from sent(held)
                     held = []
         if held:
-            yield from merged(held)
+            yield from sent(held)
 
-    return texts.select("text").mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(run, "state bigint, word bigint, n bigint").groupBy("state", "word").agg(F.sum("n").alias("n"))
 
 
-def _frequent(counts: DataFrame, least: float):
-    """Keys and counts of at least ``least``, in the order of the keys; the share behind ``least`` bounds their number."""
-    found = counts.where(F.col("n") >= max(2.0, least)).toArrow()
-    keys, times = found["key"].to_numpy(), found["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], times[order]
+def word_counts(pairs: DataFrame) -> DataFrame:
+    """(key, n, successors) of every token: its count and its number of distinct next tokens."""
+    counts = pairs.select(F.col("word").alias("key"), "n", F.lit(0).alias("successors"))
+    following = pairs.select(F.col("state").alias("key"), F.lit(0).cast("bigint").alias("n"), F.lit(1).alias("successors"))
+    return counts.unionByName(following).groupBy("key").agg(F.sum("n").alias("n"), F.sum("successors").alias("successors"))
 
 
-def _pairs(shared):
-    def keys_of(hashes, first):
-        model = shared.value
-        word, state, _ = model.read(hashes, first)
-        return (state * model.size + word)[(word < model.size - 1) & (state < model.size - 1)]
+def least_held(counts: DataFrame, tokens: int, limit: int) -> int:
+    """The smallest count that at most ``limit`` rows reach."""
+    top = tokens // limit + 1  # at most ``limit`` rows can have this count
+    sizes = dict(counts.where(F.col("n") < top).groupBy("n").count().collect())
+    held = counts.where(F.col("n") >= top).count()
+    while top > 1 and held + sizes.get(top - 1, 0) <= limit:
+        top -= 1
+        held += sizes.get(top, 0)
+    return top
+
+
+def build_automaton(pairs: DataFrame, words: DataFrame, total: float) -> Automaton:
+    """The automaton of the given pairs and words, which include the words of every pair."""
+    found = words.toArrow()
+    keys, counts, successors = (found[c].to_numpy() for c in ("key", "n", "successors"))
+    edge = keys == EDGE
+    order = np.argsort(keys[~edge])
+    model = Automaton(keys[~edge][order], counts[~edge][order], counts[edge].sum(), total)
+    arcs = pairs.toArrow()
+
+    def number(column):
+        hashes = arcs[column].to_numpy()
+        return np.where(hashes == EDGE, model.size - 2, find(model.words, hashes)[0])
+
+    after = np.concatenate([successors[~edge][order], [successors[edge].sum(), 0]])
+    model.add_arcs(number("state") * model.size + number("word"), arcs["n"].to_numpy(), after)
+    return model
+
+
+def pair_gains(gains: DataFrame, words: DataFrame, frequent, total: float) -> DataFrame:
+    """(key, gain) of pairs outside the automaton: what an arc adds to the failure arc's log-probability."""
+    for side, value in (("state", "successors"), ("word", "n")):
+        stats = words.select(F.col("key").alias(side), F.col(value).alias(f"{side}_{value}"), frequent.alias("frequent"))
+        # at most HELD_WORDS rows; they have most pairs, which a shuffle by word would put in few tasks
+        near = gains.join(F.broadcast(stats.where("frequent").drop("frequent")), side, "left")
+        missing = F.col(f"{side}_{value}").isNull()
+        far = near.where(missing).drop(f"{side}_{value}").join(stats.where("NOT frequent").drop("frequent"), side)
+        gains = near.where(~missing).unionByName(far)
+    alone = DISCOUNT * F.col("state_successors") * (F.col("word_n") + 1) / total
+    return gains.select(F.expr(PAIR_KEY).alias("key"), F.log10(1 + (F.col("n") - DISCOUNT) / alone).alias("gain"))
 
-    return keys_of
 
+SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>, pairs array<bigint>"
 
-SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>"
 
+def _scorer(shared, complete: bool):
+    """``complete``: the automaton has every pair, so none is left to look up."""
 
-def _scorer(shared):
     def run(batches):
         model = shared.value
         for batch in batches:
             ids, texts = batch.columns
-            out, rare = [np.zeros((4, 0))], []
+            out, rare, pairs = [np.zeros((4, 0))], [], []
             for _, _, data, offsets in text_blocks(texts):
                 hashes, first = word_hashes(data, offsets)
                 word, state, bounds = model.read(hashes, first)
                 values = np.stack([np.ones(len(word)), model.counts[word] > 0, model.single[word], model.walk(word, state)])
                 out.append(np.add.reduceat(values, bounds[:-1], axis=1))
-                unknown = np.delete(word, bounds[1:] - 1) == model.size - 1
-                at = np.concatenate([[0], np.cumsum(unknown)])[first]
-                hashes = hashes[unknown]
-                rare.extend(hashes[a:b] for a, b in zip(at[:-1], at[1:]))
+                token, before = with_edges(hashes, first)
+                for lists, keys, unknown in (
+                    (rare, token, word == model.size - 1),
+                    (pairs, pair_key(before, token), ~model.has_arc(word, state) & (not complete)),
+                ):
+                    at = np.concatenate([[0], np.cumsum(unknown)])[bounds]
+                    keys = keys[unknown]
+                    lists.extend(keys[a:b] for a, b in zip(at[:-1], at[1:]))
             size, known, base, score = np.concatenate(out, axis=1)
+            lists = [pa.array(found, pa.list_(pa.int64())) for found in (rare, pairs)]
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(size.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score), pa.array(rare, pa.list_(pa.int64()))],
-                names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
+                [ids, pa.array(size.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score), *lists],
+                names=["doc_id", "n_tokens", "n_known", "base_score", "score", "rare", "pairs"],
             )
 
     return run
@@ -159,28 +226,31 @@ def score_texts(docs: DataFrame) -> DataFrame:
     nothing can be learned, both scores are 0.  Other columns are not read.
     """
     spark, texts = docs.sparkSession, docs.select("doc_id", "text")
-    train = texts.where(fold("doc_id", FOLDS) != HELD_OUT)
-    words = work_table(counted(train, lambda hashes, first: hashes), "word-counts")
-    ends = train.count()
-    found = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    train_tokens, distinct = found[0] + ends, found[1] + (ends > 0)
-    model = Automaton(*_frequent(words, train_tokens * WORD_SHARE), ends, train_tokens + distinct + 1)
-    pairs = work_table(counted(train, _pairs(spark.sparkContext.broadcast(model))), "pair-counts")
-    whole = Automaton(model.words, model.counts[:-2], ends, train_tokens + distinct + 1)
-    whole.add_arcs(*_frequent(pairs, train_tokens * PAIR_SHARE))
-    scored = texts.mapInArrow(_scorer(spark.sparkContext.broadcast(whole)), SCORED).withColumn("row", F.monotonically_increasing_id())
+    pairs = work_table(pair_counts(texts.where(fold("doc_id", FOLDS) != HELD_OUT)), "pair-counts")
+    words = work_table(word_counts(pairs), "word-counts")
+    train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total = train_tokens + distinct + 1
+    least = least_held(words.where(F.col("key") != EDGE), train_tokens, HELD_WORDS)
+    least_pair = max(least, least_held(pairs, train_tokens, HELD_PAIRS))  # a pair is no more frequent than its words
+    frequent = (F.col("n") >= least) | (F.col("key") == EDGE)
+    model = build_automaton(pairs.where(F.col("n") >= least_pair), words.where(frequent), total)
+    scored = texts.mapInArrow(_scorer(spark.sparkContext.broadcast(model), least_pair == 1), SCORED).withColumn("row", F.monotonically_increasing_id())
     scored = work_table(scored, "text-scores")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key")
-    gains = rare.groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("gain"))
-    gain = F.coalesce("gain", F.lit(0.0))  # a rare word has no arcs, so its count adds the same to both scores
-    return scored.drop("rare").join(gains, "row", "left").select(
+    # a rare word adds its count to both scores, and its backoff weight to the automaton's
+    alone, backoff = F.log10(F.col("n") + 1), F.log10(DISCOUNT * F.col("successors") / F.col("n"))
+    rare = scored.select("row", F.explode("rare").alias("key")).join(words.where(~frequent), "key")
+    rare = rare.select("row", F.lit(1).alias("more"), alone.alias("base_gain"), (alone + backoff).alias("gain"))
+    seen = scored.select("row", F.explode("pairs").alias("key")).join(pair_gains(pairs.where(F.col("n") < least_pair), words, frequent, total), "key")
+    seen = seen.select("row", F.lit(0).alias("more"), F.lit(0.0).alias("base_gain"), "gain")
+    gains = rare.unionByName(seen).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("more", "base_gain", "gain")))
+    return scored.drop("rare", "pairs").join(gains, "row", "left").select(
         "doc_id",
         (fold("doc_id", FOLDS) == HELD_OUT).alias("held_out"),
         "n_tokens",
         (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(train_tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") + gain).alias("base_score"),
-        (F.col("score") + gain).alias("score"),
+        (F.col("base_score") + F.coalesce("base_gain", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score"),
     )
 
 

@@ -247,6 +247,30 @@ def test_automaton_is_a_distribution_from_every_state():
     assert model.walk(np.array([1]), np.array([0]))[0] > model.single[1]
 
 
+@pytest.mark.parametrize("words, pairs", [(1000, 5000), (1000, 50), (20, 10), (1, 1)])
+def test_every_pair_counts_however_few_the_automaton_holds(spark, monkeypatch, words, pairs):
+    import zlib
+
+    monkeypatch.setattr(language_model, "HELD_WORDS", words)
+    monkeypatch.setattr(language_model, "HELD_PAIRS", pairs)
+    random = np.random.default_rng(11)
+    texts = [(i, " ".join(f"w{int(n)}" for n in random.zipf(1.5, 20) % 90)) for i in range(60)]
+    got = {r.doc_id: r for r in language_model.score_texts(documents(spark, texts)).collect()}
+    tokens = {i: [None, *t.split(), None] for i, t in texts}
+    train = [t for i, t in tokens.items() if zlib.crc32(str(i).encode()) % 7 != 2]
+    count = Counter(w for t in train for w in t[1:])
+    pairs = Counter(p for t in train for p in zip(t, t[1:]))
+    successors = Counter(a for a, _ in pairs)
+    total = sum(count.values()) + len(count) + 1
+    for i, t in tokens.items():
+        score = 0
+        for a, b in zip(t, t[1:]):
+            rest = 0.75 * successors[a] / count[a] if count[a] else 1
+            score += np.log10((pairs[a, b] - 0.75) / count[a] * (pairs[a, b] > 0) + rest * (count[b] + 1) / total if count[a] else (count[b] + 1) / total)
+        assert got[i].score == pytest.approx(score)
+        assert got[i].n_known == sum(count[w] > 0 for w in t[1:])
+
+
 def test_language_model_beats_word_counts_on_unseen_texts(spark):
     random = np.random.default_rng(8)
     follows = {w: random.integers(0, 60, 3) for w in range(60)}  # every word has three possible successors
