@@ -85,25 +85,27 @@ for _terms, _spelled in CC_TERMS.items():
         _short = _terms.replace("-", " ")
         NAMES[f"cc-{_terms}-{_version}"] = rf"(?:cc {_short}|creative commons {_spelled})(?: version| v)? {_version.replace('.', ' ')}"
 
+# The words before a license's name that grant it; the keyword "under" stands for them.
+GRANTED = "(?:licensed|released|distributed|available|published|provided) under "
 # How a license is granted: keyword that must occur, pattern around the name, priority.
 FORMS = (
     ("spdx", "spdx license identifier {name}", 100),
-    ("under", "(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?{name}(?: license)?", 90),
+    ("under", GRANTED + "(?:the )?(?:terms of (?:the )?)?{name}(?: license)?", 90),
     ("licen", "{name} licen[sc]e", 70),
 )
 # Notices that name no license: label, keyword, pattern, priority.
 NOTICES = (
-    ("all-rights-reserved", "rights", "all rights reserved", 50),
-    ("public-domain", "domain", "(?:dedicated to|released into|placed in|is in) the public domain", 60),
+    ("all-rights-reserved", "rights reserved", "all rights reserved", 50),
+    ("public-domain", "public domain", "(?:dedicated to|released into|placed in|is in) the public domain", 60),
     ("proprietary", "proprietary", "proprietary and confidential", 60),
     ("no-warranty", "warranty", "(?:provided as is without|without any|with absolutely no) warranty", 40),
-    ("bsd-style", "redistribut", "redistribution and use in source and binary forms", 65),
+    ("bsd-style", "redistribution", "redistribution and use in source and binary forms", 65),
     ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy", 80),
     ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose", 80),
     ("gpl", "licen", "(?:gnu )?general public licen[sc]e", 60),
     ("lgpl", "licen", "(?:gnu )?(?:lesser|library) general public licen[sc]e", 61),
     ("agpl", "licen", "(?:gnu )?affero general public licen[sc]e", 61),
-    ("creative-commons", "commons", "creative commons", 45),
+    ("creative-commons", "creative commons", "creative commons", 45),
 )
 
 
@@ -154,12 +156,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     spaced = F.trim(F.regexp_replace(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
     rows = docs.select("doc_id", F.concat(F.lit(" "), spaced, F.lit(" ")).alias("plain"))
     rules = signature_rules()
-    keys = ", ".join(_quoted(k) for k in sorted({r[1] for r in rules}))
-    anything = F.col("plain").rlike("licen[sc]e|spdx|rights reserved|public domain|warranty|proprietary|permission|redistribution|creative commons| cc ")
-    chosen = f"filter(array({keys}), k -> contains(plain, k))"
+    keywords = sorted({r[1] for r in rules})
+    keys = ", ".join(_quoted(k) for k in keywords)
+    anything = F.col("plain").rlike("|".join(GRANTED if k == "under" else k for k in keywords))
+    chosen = f"filter(array({keys}), k -> IF(k = 'under', granted, contains(plain, k)))"
     found = F.expr(f"flatten(transform(filter({_rules_sql(rules)}, r -> array_contains(keys, r.key)), r -> {INTERVALS_SQL}))")
     none = "CAST(array() AS array<struct<label: string, priority: int, start: int, stop: int>>)"
-    rows = rows.withColumn("keys", F.when(anything, F.expr(chosen)))
+    rows = rows.withColumn("granted", F.col("plain").rlike(GRANTED)).withColumn("keys", F.when(anything, F.expr(chosen)))
     rows = rows.withColumn("found", F.when(F.size("keys") > 0, found).otherwise(F.expr(none)))
 
     def words_before(text):  # every word is followed by one space and the text starts with one

@@ -300,3 +300,9 @@ def test_license_scan(spark, odd, empty):
     assert (got[5].n_words, got[5].labels, got[5].score) == (0, "", 0.0)
     assert got[6].labels == "apache-2.0"
     assert licenses.scan_licenses(odd).count() == len(ODD) and licenses.scan_licenses(empty).count() == 0
+
+
+def test_grants_without_the_word_license_are_found(spark):
+    texts = {"Distributed under the GPL v3.": "gpl-3.0", "Released under Apache 2.0": "apache-2.0", "It is available under CC0": "cc0-1.0", "understand the GPL v3": ""}
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(documents(spark, list(enumerate(texts)))).collect()}
+    assert got == dict(enumerate(texts.values()))
