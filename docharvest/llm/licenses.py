@@ -93,7 +93,45 @@ FORMS = (
     ("under", GRANTED + "(?:the )?(?:terms of (?:the )?)?{name}(?: license)?", 90),
     ("licen", "{name} licen[sc]e", 70),
 )
-# Notices that name no license: label, keyword, pattern, priority.
+# Full names that need no further wording beside their version: label, keyword, name, version.
+TITLES = (
+    ("afl-3.0", "academic free", "academic free licen[sc]e", "3 0"),
+    ("agpl-3.0", "affero", "(?:gnu )?affero general public licen[sc]e", "3 0"),
+    ("apache-1.1", "apache", "apache(?: software)? licen[sc]e", "1 1"),
+    ("apache-2.0", "apache", "apache(?: software)? licen[sc]e", "2 0"),
+    ("artistic-1.0", "artistic", "artistic licen[sc]e", "1 0"),
+    ("artistic-2.0", "artistic", "artistic licen[sc]e", "2 0"),
+    ("bsl-1.0", "boost", "boost software licen[sc]e", "1 0"),
+    ("busl-1.1", "business source", "business source licen[sc]e", "1 1"),
+    ("cddl-1.0", "common development", "common development and distribution licen[sc]e(?: cddl)?", "1 0"),
+    ("cpl-1.0", "common public", "common public licen[sc]e", "1 0"),
+    ("ecl-2.0", "educational community", "educational community licen[sc]e", "2 0"),
+    ("epl-1.0", "eclipse", "eclipse public licen[sc]e", "1 0"),
+    ("epl-2.0", "eclipse", "eclipse public licen[sc]e", "2 0"),
+    ("eupl-1.2", "european union", "european union public licen[sc]e", "1 2"),
+    ("gfdl-1.3", "free documentation", "(?:gnu )?free documentation licen[sc]e", "1 3"),
+    ("gpl-1.0", "general public", "(?:gnu )?general public licen[sc]e", "1 0"),
+    ("gpl-2.0", "general public", "(?:gnu )?general public licen[sc]e", "2 0"),
+    ("gpl-3.0", "general public", "(?:gnu )?general public licen[sc]e", "3 0"),
+    ("lgpl-2.1", "general public", "(?:gnu )?(?:lesser|library) general public licen[sc]e", "2 1"),
+    ("lgpl-3.0", "general public", "(?:gnu )?lesser general public licen[sc]e", "3 0"),
+    ("mpl-1.1", "mozilla", "mozilla public licen[sc]e", "1 1"),
+    ("mpl-2.0", "mozilla", "mozilla public licen[sc]e", "2 0"),
+    ("odbl-1.0", "open database", "(?:odc )?open database licen[sc]e", "1 0"),
+    ("ofl-1.1", "open font", "(?:sil )?open font licen[sc]e", "1 1"),
+    ("osl-3.0", "open software", "open software licen[sc]e", "3 0"),
+    ("php-3.01", "php", "php licen[sc]e", "3 01"),
+    ("sspl-1.0", "server side public", "server side public licen[sc]e", "1 0"),
+    ("upl-1.0", "universal permissive", "universal permissive licen[sc]e", "1 0"),
+    ("zpl-2.1", "zope", "zope public licen[sc]e", "2 1"),
+)
+# A version before or after the name; a single number counts only after "version" or "v", so a list's numbers do not.
+# The Free Software Foundation's header puts its own name between the two.
+TITLED = (
+    "(?:version {major}(?: {minor})? of the {name}|"
+    "{name}(?: as published by the free software foundation)?(?: either)?(?: (?:version |v ?)+{major}(?: {minor})?| {major} {minor}))"
+)
+# Standard notices and names without a version: label, keyword, pattern, priority.
 NOTICES = (
     ("all-rights-reserved", "rights reserved", "all rights reserved", 50),
     ("public-domain", "public domain", "(?:dedicated to|released into|placed in|is in) the public domain", 60),
@@ -102,6 +140,12 @@ NOTICES = (
     ("bsd-style", "redistribution", "redistribution and use in source and binary forms", 65),
     ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy", 80),
     ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose", 80),
+    ("bsd-3-clause", "neither the name", "neither the names? of (?:[^ ]+ ){1,20}?may be used to endorse or promote products", 80),
+    ("unlicense", "unencumbered", "free and unencumbered software released into the public domain", 80),
+    ("zlib", "warranty", "without any express or implied warranty in no event will the authors be held liable", 80),
+    ("cc0-1.0", "waived all copyright", "waived all copyright and related or neighboring rights", 80),
+    ("mpl", "mozilla", "mozilla public licen[sc]e", 60),
+    ("epl", "eclipse", "eclipse public licen[sc]e", 60),
     ("gpl", "licen", "(?:gnu )?general public licen[sc]e", 60),
     ("lgpl", "licen", "(?:gnu )?(?:lesser|library) general public licen[sc]e", 61),
     ("agpl", "licen", "(?:gnu )?affero general public licen[sc]e", 61),
@@ -112,6 +156,12 @@ NOTICES = (
 def signature_rules():
     """(label, keyword, pattern, priority) of every rule; patterns match whole words of space-separated text."""
     named = [(label, key, form.format(name=name), priority) for label, name in NAMES.items() for key, form, priority in FORMS]
+    for label, key, name, version in TITLES:
+        major, minor = version.split()
+        named.append((label, key, TITLED.format(name=name, major=major, minor=minor), 75))
+    for label, name in NAMES.items():
+        if label.startswith("cc-"):  # these names always have their version
+            named.extend((label, key, name, 75) for key in (" cc ", "creative commons"))
     return [(label, key, f"(?<= ){pattern}(?= )", priority) for label, key, pattern, priority in [*named, *NOTICES]]
 
 

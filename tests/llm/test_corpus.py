@@ -306,3 +306,21 @@ def test_grants_without_the_word_license_are_found(spark):
     texts = {"Distributed under the GPL v3.": "gpl-3.0", "Released under Apache 2.0": "apache-2.0", "It is available under CC0": "cc0-1.0", "understand the GPL v3": ""}
     got = {r.doc_id: r.labels for r in licenses.scan_licenses(documents(spark, list(enumerate(texts)))).collect()}
     assert got == dict(enumerate(texts.values()))
+
+
+def test_versioned_names_and_standard_headers_are_found(spark):
+    fsf = "modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+    texts = {
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+        "Apache License, Version 2.0, January 2004": "apache,apache-2.0",
+        fsf.format("", "3"): "gpl,gpl-3.0",
+        fsf.format("Lesser ", "2.1"): "gpl,lgpl-2.1",
+        "the terms of version 2 of the GNU General Public License": "gpl,gpl-2.0",
+        "made available under the terms of the Eclipse Public License v2.0": "epl-2.0",
+        "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa-4.0",
+        "Photo: CC BY 3.0": "cc-by-3.0",
+        "Neither the name of the project nor the names of its contributors may be used to endorse or promote products": "bsd-3-clause",
+        "1. Apache License 2. Mozilla Public License 3. others": "apache,mpl",
+    }
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(documents(spark, list(enumerate(texts)))).collect()}
+    assert got == dict(enumerate(texts.values()))
