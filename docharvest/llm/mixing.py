@@ -2,9 +2,11 @@
 
 A classifier trained on labelled documents gives every document a
 probability for each domain, so a document belongs to several domains in
-part.  Each document then gets a rate between 0 and 1, its chance of entering the
-mix, such that the expected tokens of every domain match the targets.  The
-rates minimise the squared relative misses by projected gradient descent.
+part.  Each document then gets a rate of 0 or more, how often it is written to the
+mix on average, such that the expected tokens of every domain match the targets.
+The rates minimise the squared relative misses by projected gradient descent.
+The mix is as large as the most abundant domain needs to keep its documents;
+those of scarcer domains are repeated.
 
 A rate depends only on the document's probabilities and the misses of
 earlier steps.  Each step therefore sends those few numbers to the tasks and adds up
@@ -32,7 +34,7 @@ def _rates(probabilities: np.ndarray, misses) -> np.ndarray:
     """Start from 1 and take one projected gradient step for each recorded vector of relative misses."""
     rate = np.ones(len(probabilities))
     for miss in misses:
-        rate = np.clip(rate - probabilities @ miss, 0.0, 1.0)
+        rate = np.maximum(rate - probabilities @ miss, 0.0)
     return rate
 
 
@@ -59,7 +61,8 @@ def fit_misses(members: DataFrame, targets: np.ndarray, steps: int = STEPS, tole
     """The relative misses of each descent step, until every domain is within ``tolerance`` of its share.
 
     Descent also ends when a step moves no domain by a tenth of ``tolerance``:
-    rates at their bounds can leave a small miss that no further step removes.
+    rates at their bound can leave a small miss that no further step removes.  A domain whose target is NaN is
+    left as it is; one with target 0 is kept out.
     """
     misses: list[np.ndarray] = []
     present = full = domain_totals(members, len(targets), misses)
@@ -67,10 +70,11 @@ def fit_misses(members: DataFrame, targets: np.ndarray, steps: int = STEPS, tole
     if not reachable.any():
         return misses
     shares = np.where(reachable, targets, 0) / targets[reachable].sum()
-    # the largest mix that needs no document twice
-    wanted = shares * (full[reachable] / shares[reachable]).min()
+    # the smallest mix in which no domain has fewer tokens than now
+    wanted = shares * (full[reachable] / shares[reachable]).max()
+    judged = (full > 0) & ~np.isnan(targets)
     for _ in range(steps):
-        miss = np.where(full > 0, (present - wanted) / np.maximum(full, 1), 0)
+        miss = np.where(judged, (present - wanted) / np.maximum(full, 1), 0)
         if np.abs(miss).max() < tolerance:
             break
         misses.append(miss)
@@ -80,41 +84,54 @@ def fit_misses(members: DataFrame, targets: np.ndarray, steps: int = STEPS, tole
     return misses
 
 
+def keeping_factor(targets: np.ndarray, misses) -> float:
+    """What all rates are multiplied by, which leaves the shares as they are, so that no wanted domain's own documents fall below 1.
+
+    A domain that is mostly filled by documents of others has little use for its own; the mix is not enlarged for it.
+    """
+    least = _rates(np.eye(len(targets)), misses)[targets > 0].min(initial=1.0)
+    return 1 / least if least > 0.5 else 1.0
+
+
 def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], per_domain: int = PER_DOMAIN):
     """(table of doc_id, tokens, probabilities and rate; one row per row of ``docs``).
 
     ``labelled`` has columns doc_id and label, the domain.  A null or empty
     text has no tokens and the classifier's default probabilities.  Domains
-    without any tokens are left out of the targets.  An empty table gives an empty result.
+    without any tokens or labelled documents are left out of the targets.  An empty table gives an empty result.
     """
     domains = list(targets)
     model = SubwordClassifier(domains).fit(labelled_sample(docs, labelled, domains, per_domain))
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("bigint")
     members = work_table(model.score(docs.select("doc_id", words.alias("tokens"), "text")), "domain-members")
-    misses = fit_misses(members, np.array([targets[d] for d in domains], dtype=float))
-    width = len(domains)
+    wanted = np.array([targets[d] if d in model.seen or not targets[d] else np.nan for d in domains], dtype=float)
+    misses = fit_misses(members, wanted)
+    width, factor = len(domains), keeping_factor(wanted, misses)
 
     def run(batches):
         for batch in batches:
-            rate = _rates(_matrix(batch.column("probabilities"), width), misses)
+            rate = np.round(factor * _rates(_matrix(batch.column("probabilities"), width), misses), 6)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rate)], names=[*batch.schema.names, "rate"])
 
     return members.mapInArrow(run, "doc_id bigint, tokens bigint, probabilities array<double>, rate double")
 
 
-def chosen(rate="rate"):
-    """Whether a document enters the mix: its hashed id falls below its rate, so every run chooses alike."""
-    return F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) < F.col(rate) * (1 << 30)
+def copies(rate="rate"):
+    """How often a document is written: its rate rounded up or down by its hashed id, so every run decides alike."""
+    part = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)
+    return F.when(F.col("doc_id").isNull(), 1).otherwise(F.floor(F.col(rate) + part)).cast("int")
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, per_domain: int = PER_DOMAIN) -> DataFrame:
-    """The rows of ``docs`` that enter the mix, with their columns.
+    """The rows of ``docs`` as often as they enter the mix, with their columns.
 
-    Rows that repeat a doc_id enter or stay out together; a row without doc_id always enters.
+    Rows that repeat a doc_id enter equally often; a row without doc_id enters once.
     """
-    rates = document_rates(docs, labelled, targets, per_domain)
-    left_out = rates.where(F.col("doc_id").isNotNull() & ~chosen()).select("doc_id").distinct()
-    return docs.join(work_table(left_out, "left-out"), "doc_id", "left_anti").select(*docs.columns)
+    rates = document_rates(docs, labelled, targets, per_domain).where(F.col("doc_id").isNotNull())
+    changed = rates.groupBy("doc_id").agg(F.max(copies()).alias("mix_copies")).where("mix_copies != 1")
+    rows = docs.join(work_table(changed, "mix-copies"), "doc_id", "left")
+    times = F.array_repeat(F.lit(0), F.coalesce("mix_copies", F.lit(1)))
+    return rows.select(*docs.columns, F.explode(times).alias("mix_copy")).drop("mix_copy")
 
 
 def language_labels(docs: DataFrame) -> DataFrame:
@@ -122,6 +139,6 @@ def language_labels(docs: DataFrame) -> DataFrame:
 
 
 def language_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document its probable languages, its rate and whether it enters the mix."""
+    """For every document its probable languages, its rate and how often it enters the mix."""
     docs = read(spark, folder, "documents")
-    return document_rates(docs, language_labels(docs), TARGETS).withColumn("chosen", F.col("doc_id").isNull() | chosen())
+    return document_rates(docs, language_labels(docs), TARGETS).withColumn("copies", copies())

@@ -74,10 +74,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, classes, per_class: int)
 
 
 class SubwordClassifier:
-    """``fit`` on a sample, then ``score`` any table; ``weights`` holds a log-odds number per bucket and class."""
+    """``fit`` on a sample, then ``score`` any table.
+
+    ``weights`` holds a log-odds number per bucket and class, ``seen`` the classes that had examples.
+    """
 
     def __init__(self, classes):
-        self.classes = list(classes)
+        self.classes, self.seen = list(classes), set()
         self.weights = np.zeros((KINDS * BUCKETS, len(self.classes)), np.float32)
         self.bias = np.zeros(len(self.classes), np.float32)
 
@@ -86,7 +89,8 @@ class SubwordClassifier:
         rows = sample.select("text", "label").mapInArrow(_examples, f"label {sample.schema['label'].dataType.simpleString()}, buckets array<int>, shares array<float>").toArrow()
         place = {c: i for i, c in enumerate(self.classes)}
         target = np.array([place[x] for x in rows["label"].to_pylist()], dtype=int)
-        if len(set(target.tolist())) < 2:
+        self.seen = {self.classes[i] for i in set(target.tolist())}
+        if len(self.seen) < 2:
             return self
         buckets, shares = (rows[c].combine_chunks() for c in ("buckets", "shares"))
         ends = buckets.offsets.to_numpy()

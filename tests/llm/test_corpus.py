@@ -144,6 +144,17 @@ def test_mix_reaches_its_targets(spark, odd, empty):
     assert mixing.mix_documents(empty, mixing.language_labels(empty)).count() == 0
 
 
+def test_mix_repeats_a_scarce_domain_and_drops_nothing(spark):
+    random = np.random.default_rng(9)
+    texts = [(i, " ".join(("le" if i % 25 else "the") + w for w in random.choice(WORDS, 50))) for i in range(1000)]
+    docs = documents(spark, texts)
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 25 > 0, "fr").otherwise("en").alias("label"))
+    times = Counter(r.doc_id for r in mixing.mix_documents(docs, labels, {"en": 0.2, "fr": 0.5, "es": 0.3}).collect())  # no document is labelled es
+    assert len(times) == 1000
+    scarce = sum(n for i, n in times.items() if i % 25 == 0)
+    assert abs(scarce / sum(times.values()) - 0.2 / 0.7) < 0.03
+
+
 def test_packing_round_trip(spark, odd, empty):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     from tokenizers import Tokenizer
