@@ -206,6 +206,20 @@ def test_main_text_leaves_furniture_out(spark):
     assert html_text.extract_pages(pages.limit(0)).count() == 0
 
 
+LONG = " ".join(f"word{i}" for i in range(40))
+
+
+def texts_of(spark, pages):
+    rows = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id bigint, url string, html string")
+    return [r.text for r in html_text.extract_pages(rows).orderBy("page_id").collect()]
+
+
+def test_unnamed_menus_and_notices_are_left_out(spark):
+    menu = "<div><ul><li><a href='/'>Home</a></li><li><a href='/b'>Our big blog</a></li></ul></div><div>Buy two now</div>"
+    page = f"<body>{menu}<div><h1>Title</h1><p>{LONG}</p><p>{LONG}</p><p>The end.</p></div><p>All prices with tax</p>{menu}</body>"
+    assert texts_of(spark, [page]) == [f"Title\n{LONG}\n{LONG}\nThe end."]
+
+
 def test_best_run_matches_all_runs():
     random = np.random.default_rng(4)
     for _ in range(200):
