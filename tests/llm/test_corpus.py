@@ -220,6 +220,16 @@ def test_unnamed_menus_and_notices_are_left_out(spark):
     assert texts_of(spark, [page]) == [f"Title\n{LONG}\n{LONG}\nThe end."]
 
 
+def test_names_that_only_contain_a_furniture_word_are_kept(spark):
+    pages = [
+        f'<div class="content has-sidebar"><p>{LONG}</p></div>',
+        f'<article><p>{LONG}</p><section id="related-work"><p>Others</p></section><table class="share-prices"><tr><td>12</td></tr></table></article>',
+        f'<p>Hello</p><div class="sidebar"><p>{LONG}</p><p>{LONG}</p></div>',
+        f'<div><p>{LONG}</p></div><div class="comments"><p>{LONG}</p></div>',
+    ]
+    assert texts_of(spark, pages) == [LONG, f"{LONG}\nOthers\n12", f"{LONG}\n{LONG}", LONG]
+
+
 def test_best_run_matches_all_runs():
     random = np.random.default_rng(4)
     for _ in range(200):
