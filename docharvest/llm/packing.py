@@ -147,8 +147,8 @@ def _pack_shard(length: int):
         sizes = table["size"].to_numpy()
         heads = (sizes - 1) % length + 1  # the first piece; all later ones fill a sequence each
         later = (sizes - heads) // length
-        # short pieces come last, longest first, and fill what the others leave
-        order = np.argsort(np.where(heads > length // 8, -length, -heads), kind="stable")
+        # longest first: short pieces fill what the others leave
+        order = np.argsort(-heads, kind="stable")
         sequence, offset = (np.empty(len(sizes), np.int64) for _ in range(2))
         sequence[order], offset[order] = sum_of_squares(heads[order].tolist(), length)
         row = np.repeat(np.arange(len(sizes)), later + 1)

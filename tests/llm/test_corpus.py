@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,6 +179,11 @@ def test_packing_round_trip(spark, odd, empty):
     assert packing.pack_documents(empty, path).count() == 0
 
 
+def test_packing_takes_long_pieces_first():
+    shard = pa.table({"shard": [0] * 4, "doc_id": range(4), "size": [30, 30, 34, 34], "sums": [[1]] * 4})
+    assert len(set(packing._pack_shard(64)(shard)["sequence_id"].to_pylist())) == 2
+
+
 def test_top_k_matches_all_products(spark):
     random = np.random.default_rng(8)
     rows = [(i, [float(x) for x in random.normal(0, 1 + i % 7, 6)]) for i in range(300)]
