@@ -40,6 +40,13 @@ def fold(doc_id, folds: int):
     return (F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % folds).cast("int")
 
 
+def lower_ascii(text):
+    """A-Z lower-cased and every other character as it is, as a Spark column."""
+    # lower() is much the faster of the two and differs only for characters of several bytes
+    plain = F.octet_length(text) == F.char_length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+
+
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES):
     """Yield (first row, last row + 1, bytes, offsets) over a string column; null counts as empty."""
     texts = column.cast(pa.large_string()).fill_null("")
@@ -57,6 +64,14 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES):
         low = high
 
 
+def find(table: np.ndarray, keys: np.ndarray):
+    """Places of ``keys`` in a sorted table, and which of them are in it."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return place, table[place] == keys
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finalizer: every input bit reaches every output bit."""
     x = x ^ (x >> np.uint64(30))
@@ -106,3 +121,9 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     """64-bit hash of each span; equal bytes give equal hashes wherever they stand."""
     _, inverse = _power_tables(len(sums))
     return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
+def string_hashes(column: pa.Array) -> np.ndarray:
+    """64-bit hash of every string of a column; a null counts as empty."""
+    found = [span_hash(prefix_sums(data), offsets[:-1], offsets[1:]) for _, _, data, offsets in text_blocks(column)]
+    return np.concatenate([np.zeros(0, np.uint64), *found])

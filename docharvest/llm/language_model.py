@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docharvest.llm.common import LOWER, NOT_SPACE, fold, prefix_sums, read, span_hash, text_blocks, word_spans, work_table
+from docharvest.llm.common import LOWER, NOT_SPACE, find, fold, prefix_sums, read, span_hash, text_blocks, word_spans, work_table
 
 FOLDS, HELD_OUT = 7, 2
 HELD_WORDS, HELD_PAIRS = 1_000_000, 3_000_000
@@ -37,14 +37,6 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray):
     return span_hash(prefix_sums(data), starts, ends).view(np.int64), first
 
 
-def find(table: np.ndarray, keys: np.ndarray):
-    """Places of ``keys`` in a sorted table, and which of them are in it."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return place, table[place] == keys
-
-
 class Automaton:
     """States 0 to V-1 are the frequent words in the order of their hashes; V is a text's start, and as a word its end.
 
