@@ -73,7 +73,9 @@ def first_token(c) -> Column:
 def parse_instant(c) -> Column:
     """ISO-8601 instant text to a timestamp, NULL when unreadable."""
     text = F.trim(col_(c))
-    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(text))
+    # Spark reads no instant with an offset but without seconds
+    full = F.regexp_replace(text, r"^(.{10}T\d{2}:\d{2})(Z|[+-])", "$1:00$2")
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(full))
 
 
 def floor_days(later, earlier) -> Column:

@@ -12,6 +12,7 @@ Tree rules:
 * an end tag closes back to its nearest open element of the same name, or is
   ignored when none is open; nothing is closed implicitly, so an unclosed
   ``p`` or ``li`` nests what follows;
+* a marked section such as ``<![if IE]>`` or ``<![x[y]]>`` is left out, and the page goes on behind it;
 * comments, scripts and styles contribute no elements and no text;
 * character and entity references are decoded;
 * an attribute written without a value has the empty string as value.
@@ -123,6 +124,13 @@ class _TreeBuilder(HTMLParser):
                 del stack[i:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        """Sections that the tokenizer does not know are comments up to the next ``>``, as in a browser."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def finish(self):
         end = len(self.elements)
         for node in self.stack:
@@ -140,14 +148,9 @@ class Document:
 
     def __init__(self, html):
         builder = _TreeBuilder()
-        try:
-            if html:
-                builder.feed(html)
-            builder.close()
-        except Exception:
-            # The tokenizer gives up on some broken markup; keep the tree
-            # built so far, as a browser keeps what it has rendered.
-            pass
+        if html:
+            builder.feed(html)
+        builder.close()
         builder.finish()
         self.root = builder.root
         self.elements = builder.elements

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions whose write job has committed; a half-written folder has no ``_SUCCESS`` file."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     base = hadoop.Path(root)
@@ -33,7 +33,7 @@ def _committed_versions(spark: SparkSession, root: str) -> list[int]:
 
 def current_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
     """Highest committed version (optionally below a bound), or None for a new table."""
-    return max((v for v in _committed_versions(spark, root) if below is None or v < below), default=None)
+    return max((v for v in committed_versions(spark, root) if below is None or v < below), default=None)
 
 
 def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
@@ -49,6 +49,17 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/version={version}")
 
 
+def next_part(spark: SparkSession, root: str) -> str:
+    """Folder for the next part of a table that only grows; the part counts once its write job has committed."""
+    return f"{root.rstrip('/')}/version={max(committed_versions(spark, root), default=-1) + 1}"
+
+
+def read_parts(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All committed parts of a growing table; a table without any is empty."""
+    parts = [f"{root.rstrip('/')}/version={v}" for v in committed_versions(spark, root)]
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a table at ``path`` (a shared folder) and read it back.
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from docharvest.functions.columns import page_key, snapshot_name, version_label
 from docharvest.operators import extract
-from docharvest.operators.tables import materialize
-from docharvest.session import run_dir
+from docharvest.operators.tables import committed_versions, materialize, upsert
+from docharvest.session import lasting_dir, run_dir
 from docharvest.sources.fetches import latest_pages
 from docharvest.sources.http import fetch_urls
 from docharvest.sources.snapshots import list_snapshots, read_snapshots, write_snapshots
@@ -282,8 +282,12 @@ def library_table_issues(spark: SparkSession, root: str, ids=LIBRARY_SECTION_IDS
     return sections.select("url", F.inline(issues)).select("url", "section", "row_pos", "issue", "cells")
 
 
-def runtime_links_to_download(spark: SparkSession, root: str) -> DataFrame:
-    """Runtime pages linked from each index whose snapshot file is not stored for the site: the plan of the download job."""
+def runtime_links_to_download(spark: SparkSession, root: str, store=None, transport=None) -> DataFrame:
+    """Download the runtime pages linked from each index whose snapshot file is not listed for the site; returns the list of them.
+
+    The pages go to the same lasting store as those of ``runtime_page_download``, where failed ones are reported.
+    """
+    runtime_page_download(spark, root, store, transport)
     links = runtime_index_links(spark, root).where(F.col("error").isNull())
     return missing_links(links, read_table(spark, root, "snapshot_files"))
 
@@ -367,9 +371,22 @@ def download_runtime_pages(spark: SparkSession, root: str, store: str, transport
     return outcomes
 
 
-def runtime_page_download(spark: SparkSession, root: str, store=None) -> DataFrame:
-    """Download every linked runtime page that is not stored and report what became of each."""
-    return download_runtime_pages(spark, root, store or f"{run_dir(spark, 'runtime_pages')}/snapshots")
+OUTCOME_COLUMNS = ("site_id", "target_url", "file_name", "outcome", "fetch_id", "length", "reason")
+
+
+def runtime_page_download(spark: SparkSession, root: str, store=None, transport=None) -> DataFrame:
+    """Download every linked runtime page that is not stored and report what became of each.
+
+    Store and outcomes last between runs over the same tables.  A further run requests
+    only the pages that failed; the others keep the outcome that they had.
+    """
+    base = store or lasting_dir(spark, "runtime_pages", root)
+    found = download_runtime_pages(spark, root, f"{base}/snapshots", transport)
+    run = max(committed_versions(spark, f"{base}/outcomes"), default=-1) + 1
+    # a page that this store has taken in is "skipped" from then on, which does not replace "stored"
+    ranked = found.select(*OUTCOME_COLUMNS, (F.col("outcome") == "stored").alias("taken"), F.lit(run).alias("run"))
+    known = upsert(spark, f"{base}/outcomes", ranked, keys=["site_id", "target_url"], order=["taken", "run"])
+    return known.join(found.select("site_id", "target_url"), ["site_id", "target_url"], "left_semi").select(*OUTCOME_COLUMNS)
 
 
 def stored_library_matrix(spark: SparkSession, root: str, store: str, transport=None) -> DataFrame:

@@ -8,17 +8,15 @@ write a task per name that never overwrites.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docharvest.functions.columns import page_key, snapshot_name
-from docharvest.operators.tables import materialize
-from docharvest.session import run_dir
+from docharvest.functions.columns import is_success, page_key, snapshot_name, utc_date
+from docharvest.operators.tables import materialize, next_part, read_parts
+from docharvest.session import lasting_dir, run_dir
 from docharvest.sources.fetches import latest_by, successful
 from docharvest.sources.http import fetch_urls
-from docharvest.sources.snapshots import list_snapshots, write_snapshots
+from docharvest.sources.snapshots import MANIFEST_SCHEMA, list_snapshots, write_snapshots
 from docharvest.sources.tables import read_table
 
 
@@ -106,15 +104,16 @@ def choose_downloads(plan: DataFrame, responses: DataFrame, order="first_target_
     return joined.groupBy("site_id", "file_name").agg(best).select("site_id", "file_name", "w.url", "w.fetch_id", "w.content")
 
 
-def ingest(spark: SparkSession, plan: DataFrame, responses: DataFrame, store: str, manifest_path: str, order="first_target_id") -> DataFrame:
+def ingest(spark: SparkSession, plan: DataFrame, responses: DataFrame, store: str, manifest_path: str, order="first_target_id", held=None) -> DataFrame:
     """Write chosen bodies into ``store`` and record a manifest; returns the stored rows.
 
-    Names that ``store`` already holds are left out first.  The manifest is
-    written once, so the writes happen exactly once per run whatever is done
-    with the result afterwards.
+    Names in ``held`` (site_id, file_name), by default all that ``store``
+    has, are left out first.  The manifest is written once, so the writes
+    happen exactly once per run whatever is done with the result afterwards.
     """
-    have = materialize(list_snapshots(spark, store).select("site_id", "file_name"), f"{manifest_path.rstrip('/')}-before")
-    plan = plan.join(have, ["site_id", "file_name"], "left_anti")
+    if held is None:
+        held = materialize(list_snapshots(spark, store).select("site_id", "file_name"), f"{manifest_path.rstrip('/')}-before")
+    plan = plan.join(held.select("site_id", "file_name"), ["site_id", "file_name"], "left_anti")
     write_snapshots(choose_downloads(plan, responses, order), store).write.mode("overwrite").parquet(manifest_path)
     manifest = spark.read.parquet(manifest_path)
     return manifest.where("stored").select("site_id", "file_name", "url", "fetch_id", "length")
@@ -128,16 +127,67 @@ def logged_downloads(fetches: DataFrame, urls: DataFrame) -> DataFrame:
 
 
 def snapshot_ingest(spark: SparkSession, root: str, store=None) -> DataFrame:
-    """Store bodies of newly downloaded target pages under their snapshot names.
+    """Store bodies of newly downloaded target pages under their snapshot names; returns all that the store holds.
 
-    The fetch log stands for the download responses.  Names already stored
-    (the listing table, or files already in ``store``) are skipped, so a
-    second run stores nothing; a stopped run resumes without duplicates.
+    The fetch log stands for the download responses.  The store and its
+    manifest last between runs over the same tables, so a second run stores
+    nothing.  Bodies that a stopped run had written, but not recorded, are
+    found again and recorded by the next one.
     """
-    base = store or run_dir(spark, "snapshot_ingest")
+    base = store or lasting_dir(spark, "snapshot_ingest", root)
+    held = read_parts(spark, f"{base}/manifest", MANIFEST_SCHEMA).where("stored")
     plan = missing_targets(read_table(spark, root, "crawl_targets"), read_table(spark, root, "snapshot_files"))
     responses = logged_downloads(read_table(spark, root, "page_fetches"), plan)
-    return ingest(spark, plan, responses, f"{base}/snapshots", f"{base}/manifest/{uuid.uuid4().hex}")
+    ingest(spark, plan, responses, f"{base}/snapshots", next_part(spark, f"{base}/manifest"), held=held)
+    everything = read_parts(spark, f"{base}/manifest", MANIFEST_SCHEMA).where("stored")
+    return everything.select("site_id", "file_name", "url", "fetch_id", "length")
+
+
+REQUESTS_SCHEMA = "day date, site_id bigint, url string, file_name string, fetch_id bigint, outcome string, attempt int"
+
+
+def daily_requests(targets: DataFrame, fetches: DataFrame, before: DataFrame) -> DataFrame:
+    """The requests of every day after the last one in ``before``, the log of earlier requests.
+
+    Each day asks for the queued URLs whose file the site does not hold yet,
+    in the order of their target ids, and a URL answers with its latest fetch
+    of that day.  A file's requests therefore end with its first success,
+    which one minimum over (day, target id) finds for all days at once.
+    """
+    due = targets.groupBy("site_id", "url").agg(F.min("target_id").alias("place"), utc_date(F.min("added_at")).alias("due"))
+    due = due.withColumn("file_name", snapshot_name("url"))
+    finished = before.agg(F.max("day").alias("finished"))
+    newest = F.max_by(F.struct("fetch_id", is_success().alias("ok")), F.struct("fetched_at", "fetch_id"))
+    answers = fetches.withColumn("day", utc_date("fetched_at")).groupBy("url", "day").agg(newest.alias("w")).select("url", "day", "w.*")
+    answers = answers.join(F.broadcast(finished)).where(F.col("finished").isNull() | (F.col("day") > F.col("finished")))  # one row
+    held = before.where("outcome = 'stored'").select("site_id", "file_name")
+    asked = due.join(held, ["site_id", "file_name"], "left_anti").join(answers, "url").where("day >= due").withColumn("turn", F.struct("day", "place"))
+    stored = asked.where("ok").groupBy("site_id", "file_name").agg(F.min("turn").alias("success"))
+    asked = asked.join(stored, ["site_id", "file_name"], "left").where(F.col("success").isNull() | (F.col("turn") <= F.col("success")))
+    earlier = before.groupBy("site_id", "url").agg(F.count("*").alias("earlier"))
+    by_url = Window.partitionBy("site_id", "url").orderBy("day")  # at most one row a day
+    return asked.join(earlier, ["site_id", "url"], "left").select(
+        "day", "site_id", "url", "file_name", "fetch_id", F.when(F.col("ok"), "stored").otherwise("failed").alias("outcome"),
+        (F.row_number().over(by_url) + F.coalesce("earlier", F.lit(0))).cast("int").alias("attempt"),
+    )
+
+
+def daily_page_download(spark: SparkSession, root: str, store=None) -> DataFrame:
+    """Replay one download run per day over the crawl history; returns the log of all requests.
+
+    Store and log last between runs.  Finished days are not repeated: a run
+    goes on after the last logged day, and stores its bodies before it logs them.
+    """
+    base = store or lasting_dir(spark, "daily_page_download", root)
+    fetches = read_table(spark, root, "page_fetches")
+    before = read_parts(spark, f"{base}/requests", REQUESTS_SCHEMA)
+    requests = daily_requests(read_table(spark, root, "crawl_targets"), fetches, before)
+    requests = materialize(requests, f"{run_dir(spark, 'daily_page_download')}/requests")
+    stored = requests.where("outcome = 'stored'").select("site_id", "file_name", "url", "fetch_id")
+    bodies = fetches.where(is_success()).select("fetch_id", "content").join(stored, "fetch_id").dropDuplicates(["site_id", "file_name"])
+    write_snapshots(bodies, f"{base}/snapshots").write.parquet(f"{run_dir(spark, 'daily_page_download')}/manifest")
+    requests.write.mode("overwrite").parquet(next_part(spark, f"{base}/requests"))
+    return read_parts(spark, f"{base}/requests", REQUESTS_SCHEMA)
 
 
 def fetch_targets(spark: SparkSession, root: str, transport=None, timeout=10.0, out=None) -> DataFrame:
@@ -199,3 +249,20 @@ SELECT f.path, f.site_id, f.file_name, CASE WHEN f.length = 0 THEN 'empty' ELSE
 FROM files f LEFT JOIN stored s ON s.path = f.path LEFT JOIN newest n ON n.site_id = s.site_id AND n.url = s.url
 WHERE f.length = 0 OR s.digest <> n.digest
 """
+
+DAILY_PAGE_DOWNLOAD_SQL = """
+WITH due AS (
+  SELECT site_id, url, min(target_id) AS place, CAST(min(added_at) AS DATE) AS due, regexp_extract(url, '[^/]*$') || '.html' AS file_name
+  FROM crawl_targets GROUP BY site_id, url
+), answers AS (
+  SELECT url, CAST(fetched_at AS DATE) AS day, fetch_id, coalesce(status = 200 AND content IS NOT NULL, false) AS ok FROM page_fetches
+  QUALIFY row_number() OVER (PARTITION BY url, CAST(fetched_at AS DATE) ORDER BY fetched_at DESC, fetch_id DESC) = 1
+), asked AS (
+  SELECT *, coalesce(sum(CAST(ok AS INTEGER)) OVER (
+    PARTITION BY site_id, file_name ORDER BY day, place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS successes
+  FROM due JOIN answers USING (url) WHERE day >= due
+)
+SELECT day, site_id, url, file_name, fetch_id, CASE WHEN ok THEN 'stored' ELSE 'failed' END AS outcome,
+       CAST(row_number() OVER (PARTITION BY site_id, url ORDER BY day) AS INTEGER) AS attempt
+FROM asked WHERE successes = 0
+"""

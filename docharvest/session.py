@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,3 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/docharvest/{job}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, job: str, root: str) -> str:
+    """The folder under the shared one that all runs of ``job`` over the tables of ``root`` have in common."""
+    return f"{shared_dir(spark)}/docharvest/{job}/of-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:24]}"

@@ -1,9 +1,9 @@
 """HTTP fetching of URL tables, distributed over executors.
 
-URLs are deduplicated, spread by host and a hash of the URL into
-``slots_per_host`` slots (so at most that many tasks talk to one host at a
-time, while a host with a large share of the URLs is still split over
-several tasks), and fetched inside ``mapInPandas``, one transport per
+URLs are deduplicated and dealt to a fixed number of tasks.  A host's URLs
+go to ``slots_per_host`` neighbouring tasks, so at most that many talk to one
+host, while a host with a large share of the URLs is still split; the hosts'
+first tasks are spread by a hash.  ``mapInPandas`` fetches them, one transport per
 partition.  Each response becomes a row; failures are
 rows with ``status`` NULL and an ``error`` text, never exceptions.
 
@@ -89,20 +89,28 @@ def _fetch_partition(transport, headers, timeout, secret_words):
     return run
 
 
+def deal_by_host(urls: DataFrame, tasks: int, slots_per_host: int) -> DataFrame:
+    """``urls`` in ``tasks`` partitions, those of one host in at most ``slots_per_host`` of them."""
+    host = F.coalesce(F.try_parse_url(F.col("url"), F.lit("HOST")), F.lit(""))
+    slot = F.pmod(F.xxhash64("url"), F.lit(max(1, min(int(slots_per_host), tasks))))
+    # the exact partition is named: adaptive execution neither merges such partitions nor hashes two slots into one
+    return urls.repartitionById(tasks, F.pmod(F.xxhash64(host) + slot, F.lit(tasks)).cast("int"))
+
+
 def fetch_urls(urls: DataFrame, transport=None, headers=None, timeout=30.0, partitions=None, secrets=(),
                slots_per_host=4) -> DataFrame:
     """Fetch every distinct ``url`` of ``urls``; one row per URL with status, body, charset and error.
 
     ``headers`` may carry credentials; they are sent but never stored, and
     ``secrets`` are masked in error texts.  ``slots_per_host`` bounds how
-    many partitions (and so concurrent tasks) share one host.
+    many partitions (and so concurrent tasks) share one host.  There are
+    ``partitions`` tasks, by default at least one for every core.
     """
+    spark = urls.sparkSession
+    tasks = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     distinct = urls.select("url").where(F.col("url").isNotNull()).distinct()
-    host = F.coalesce(F.try_parse_url(F.col("url"), F.lit("HOST")), F.lit(""))
-    slot = F.pmod(F.xxhash64("url"), F.lit(max(1, int(slots_per_host))))
-    spread = distinct.repartition(partitions, host, slot) if partitions else distinct.repartition(host, slot)
     fn = _fetch_partition(transport or urllib_transport, dict(headers or {}), timeout, tuple(secrets))
-    return spread.mapInPandas(fn, FETCHED_SCHEMA)
+    return deal_by_host(distinct, tasks, slots_per_host).mapInPandas(fn, FETCHED_SCHEMA)
 
 
 def bearer(token):

@@ -1,5 +1,8 @@
 """Rules of the lenient HTML reader."""
 
+from hypothesis import given
+from hypothesis import strategies as st
+
 from docharvest.functions.html import parse
 
 
@@ -62,3 +65,14 @@ def test_find_next_starts_after_the_element():
     doc = parse('<h3 id="s">x</h3><p>t</p><table><tr><td>1</td></tr></table><table></table>')
     heading = doc.find("h3", id="s")
     assert doc.find_next(heading, "table") is doc.find("table")
+
+
+def test_page_goes_on_behind_a_section_that_is_unknown():
+    for section in ("<![foo[x]]>", "<![ x>", "<![if IE]>", "<![CDATA[x]]>", "<![foo]]>"):
+        doc = parse(f"<p>one</p>{section}<p>two</p><ul><li>three</li></ul>")
+        assert [p.text() for p in doc.find_all("p")] == ["one", "two"] and doc.find("li").text() == "three"
+
+
+@given(st.lists(st.sampled_from(["<![", "[", "]]>", "<!", "--", ">", "<p>", "</p>", "x", "<a b='", "&#x;", "<?", "</", " ", "<script>", "\x00"]), max_size=12))
+def test_no_markup_stops_the_reader(parts):
+    parse("".join(parts))
