@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docharvest.functions.columns import decode_body, is_success, utc_date
+from docharvest.operators.ranking import previous_within
 from docharvest.operators.tables import upsert
 from docharvest.session import run_dir
 from docharvest.sources.fetches import failure_reason, latest_by
@@ -118,21 +119,14 @@ def latest_pages(spark: SparkSession, root: str, table_path=None) -> DataFrame:
 def page_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Successful fetches whose body differs from the previous successful fetch of the URL.
 
-    Bodies are compared by SHA-256 digest and length, so the window sorts
-    narrow rows rather than page bodies.
+    Bodies are compared by SHA-256 digest and length, so narrow rows rather
+    than page bodies are sorted, and a URL that is fetched very often is split over tasks.
     """
     fetches = read_table(spark, root, "page_fetches").where(is_success())
     narrow = fetches.select(
         "url", "fetch_id", "fetched_at", F.sha2("content", 256).alias("digest"), F.length("content").alias("n")
     ).dropDuplicates(["fetch_id"])
-    w = Window.partitionBy("url").orderBy("fetched_at", "fetch_id")
-    lagged = narrow.select(
-        "*",
-        F.lag("fetch_id").over(w).alias("prev_fetch_id"),
-        F.lag("fetched_at").over(w).alias("prev_fetched_at"),
-        F.lag("digest").over(w).alias("prev_digest"),
-        F.lag("n").over(w).alias("prev_n"),
-    )
+    lagged = previous_within(narrow, ["url"], ["fetched_at", "fetch_id"], ["fetch_id", "fetched_at", "digest", "n"])
     return lagged.where(F.col("prev_fetch_id").isNotNull() & ((F.col("digest") != F.col("prev_digest")) | (F.col("n") != F.col("prev_n")))).select(
         "url", "fetch_id", "fetched_at", "prev_fetch_id", "prev_fetched_at", (F.col("n") - F.col("prev_n")).cast("bigint").alias("bytes_delta")
     )

@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docharvest.functions.columns import page_key, snapshot_name, version_label
+from docharvest.functions.columns import decode_body, page_key, snapshot_name, version_label
 from docharvest.operators import extract
-from docharvest.operators.tables import committed_versions, materialize, upsert
+from docharvest.operators.tables import committed_versions, materialize, next_part, read_parts, upsert
 from docharvest.session import lasting_dir, run_dir
-from docharvest.sources.fetches import latest_pages
+from docharvest.sources.fetches import PAGE_COLUMNS, latest_by, latest_pages, spread_for_parsing, successful
 from docharvest.sources.http import fetch_urls
 from docharvest.sources.snapshots import list_snapshots, read_snapshots, write_snapshots
 from docharvest.sources.tables import read_table
@@ -91,20 +91,58 @@ def table_pairs(rows) -> F.Column:
     return F.flatten(F.transform(data_rows(rows), lambda r: row_pairs(r["cells"])))
 
 
-def libraries_of(tables: DataFrame) -> DataFrame:
+def libraries_of(tables: DataFrame, *kept) -> DataFrame:
+    """Library rows of section tables; ``kept`` names further columns to carry along."""
     exploded = tables.select(
-        "site_id", "url", "page_key", "section", "section_pos",
+        "site_id", "url", "page_key", *kept, "section", "section_pos",
         F.posexplode(table_pairs(F.col("rows"))).alias("pos", "p"),
     )
     return exploded.select(
-        "site_id", "url", "page_key", "section", "section_pos", F.col("pos").cast("int").alias("pos"),
+        "site_id", "url", "page_key", *kept, "section", "section_pos", F.col("pos").cast("int").alias("pos"),
         F.col("p.library").alias("library"), F.col("p.version").alias("version"),
     )
 
 
+# Raise when the extraction of heading tables changes, so that pages are parsed anew.
+PARSED_TABLES = "parsed-tables-1"
+PARSED_SCHEMA = "digest string, tables array<struct<section:string,section_pos:int,rows:array<array<string>>>>"
+
+
+def runtime_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Successful runtime page fetches, copies included, each with a digest of its body and charset in place of them."""
+    fetches = successful(read_table(spark, root, "page_fetches"), ["runtime_page"])
+    return fetches.select(*PAGE_COLUMNS, _body_digest().alias("digest"))
+
+
+def _body_digest():
+    return F.sha2(F.concat(F.coalesce("charset", F.lit("")).cast("binary"), F.lit(b"\n"), "content"), 256)
+
+
+def parsed_tables(spark: SparkSession, root: str, pages: DataFrame, cache=None) -> DataFrame:
+    """Library tables of ``pages`` (site_id, url, digest and more columns), one row per page and section.
+
+    Parsed tables are kept by digest between runs over the same tables, so
+    every body is parsed once, however many pages, fetches and runs have it.
+    """
+    cache = cache or lasting_dir(spark, PARSED_TABLES, root)
+    pages = materialize(pages, f"{run_dir(spark, 'parsed_tables')}/pages")
+    known = read_parts(spark, cache, PARSED_SCHEMA)
+    new = materialize(pages.select("digest").distinct().join(known, "digest", "left_anti"), f"{run_dir(spark, 'parsed_tables')}/new")
+    if not new.isEmpty():
+        fetches = successful(read_table(spark, root, "page_fetches"), ["runtime_page"]).withColumn("digest", _body_digest())
+        bodies = fetches.select("digest", "content", "charset").join(new, "digest").dropDuplicates(["digest"])
+        parsed = spread_for_parsing(bodies, "digest").select("digest", extract.heading_tables(decode_body(), LIBRARY_SECTION_IDS).alias("tables"))
+        parsed.write.mode("overwrite").parquet(next_part(spark, cache))
+        known = read_parts(spark, cache, PARSED_SCHEMA)
+    # two runs at a time may both have added a body
+    found = pages.join(known.dropDuplicates(["digest"]), "digest").withColumn("page_key", page_key(snapshot_name("url")))
+    return found.select(*(c for c in found.columns if c not in ("digest", "tables")), F.inline("tables"))
+
+
 def runtime_libraries(spark: SparkSession, root: str) -> DataFrame:
     """One row per library and version of each runtime page's library tables, in table order."""
-    return libraries_of(section_tables(runtime_pages(spark, root)))
+    latest = latest_by(runtime_fetches(spark, root), "url", ["site_id", "url", "fetched_at", "fetch_id", "digest"])
+    return libraries_of(parsed_tables(spark, root, latest.select("site_id", "url", "digest")))
 
 
 def container_table_libraries(spark: SparkSession, root: str, div_id=CONTAINER_DIV_ID) -> DataFrame:

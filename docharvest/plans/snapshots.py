@@ -252,11 +252,11 @@ WHERE f.length = 0 OR s.digest <> n.digest
 
 DAILY_PAGE_DOWNLOAD_SQL = """
 WITH due AS (
-  SELECT site_id, url, min(target_id) AS place, CAST(min(added_at) AS DATE) AS due, regexp_extract(url, '[^/]*$') || '.html' AS file_name
+  SELECT site_id, url, min(target_id) AS place, CAST(timezone('UTC', min(added_at)) AS DATE) AS due, regexp_extract(url, '[^/]*$') || '.html' AS file_name
   FROM crawl_targets GROUP BY site_id, url
 ), answers AS (
-  SELECT url, CAST(fetched_at AS DATE) AS day, fetch_id, coalesce(status = 200 AND content IS NOT NULL, false) AS ok FROM page_fetches
-  QUALIFY row_number() OVER (PARTITION BY url, CAST(fetched_at AS DATE) ORDER BY fetched_at DESC, fetch_id DESC) = 1
+  SELECT url, CAST(timezone('UTC', fetched_at) AS DATE) AS day, fetch_id, coalesce(status = 200 AND content IS NOT NULL, false) AS ok FROM page_fetches
+  QUALIFY row_number() OVER (PARTITION BY url, CAST(timezone('UTC', fetched_at) AS DATE) ORDER BY fetched_at DESC, fetch_id DESC) = 1
 ), asked AS (
   SELECT *, coalesce(sum(CAST(ok AS INTEGER)) OVER (
     PARTITION BY site_id, file_name ORDER BY day, place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS successes

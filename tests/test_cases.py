@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from docharvest.functions.columns import page_key, snapshot_name, version_label
+from docharvest.functions.columns import page_key, parse_instant, snapshot_name, version_label
 from docharvest.operators.setops import compare_names
 from docharvest.plans.coverage import catalog_from_pages, documented_names
 from docharvest.plans.libraries import label_rows, libraries_of, matrix_of, section_tables
@@ -205,3 +205,10 @@ def test_catalog_drift_between_consecutive_fetches(spark):
     ]
     drift = drift_of(versions).select("fetch_id", "prev_fetch_id", "change", "function_name").collect()
     assert sorted(tuple(r) for r in drift) == [(2, 1, "added", "sin"), (2, 1, "removed", "cos"), (5, 2, "added", "tan")]
+
+
+def test_instants_with_and_without_seconds(spark):
+    texts = ["2024-01-01T00:00Z", "2024-01-01T01:30+01:00", "2024-01-01T00:00:01.5Z", " 2024-01-01T00:00:00Z ", "2024-01-01", "2024-13-01T00:00Z", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", F.unix_micros(parse_instant("t")).alias("us"))
+    start = 1_704_067_200_000_000
+    assert [r.us for r in rows.orderBy("i").collect()] == [start, start + 1_800_000_000, start + 1_500_000, start, None, None, None]

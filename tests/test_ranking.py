@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from docharvest.operators.ranking import row_number_within
+from docharvest.operators.ranking import previous_within, row_number_within
 
 
 def test_matches_window_row_number_with_a_hot_key(spark):
@@ -17,3 +17,13 @@ def test_matches_window_row_number_with_a_hot_key(spark):
     key = lambda r: (r.k is not None, r.k or 0, r.url)
     assert sorted(got.collect(), key=key) == sorted(want.collect(), key=key)
     assert got.count() == len(rows)
+
+
+def test_previous_rows_with_a_hot_key(spark):
+    rows = [(1, i * 7 % 601, i, None if i % 5 == 0 else f"v{i}") for i in range(601)] + [(2, 1, 1, "a"), (None, 2, 1, "b"), (None, 1, 1, None)]
+    df = spark.createDataFrame(rows, "k long, at long, tie long, v string")
+    got = previous_within(df, ["k"], ["at", "tie"], ["at", "v"], partitions=6)
+    w = Window.partitionBy("k").orderBy("at", "tie")
+    want = df.select("*", F.lag("at").over(w).alias("prev_at"), F.lag("v").over(w).alias("prev_v"))
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
