@@ -208,11 +208,16 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     rules = signature_rules()
     keywords = sorted({r[1] for r in rules})
     keys = ", ".join(_quoted(k) for k in keywords)
-    anything = F.col("plain").rlike("|".join(GRANTED if k == "under" else k for k in keywords))
+    # plain searches, of which few texts pass any, come before the pattern for the word "under"
+    granted = F.col("plain").contains(" under ") & F.col("plain").rlike(GRANTED)
+    anything = F.col("granted")
+    for keyword in keywords:
+        if keyword != "under":
+            anything = anything | F.col("plain").contains(keyword)
     chosen = f"filter(array({keys}), k -> IF(k = 'under', granted, contains(plain, k)))"
     found = F.expr(f"flatten(transform(filter({_rules_sql(rules)}, r -> array_contains(keys, r.key)), r -> {INTERVALS_SQL}))")
     none = "CAST(array() AS array<struct<label: string, priority: int, start: int, stop: int>>)"
-    rows = rows.withColumn("granted", F.col("plain").rlike(GRANTED)).withColumn("keys", F.when(anything, F.expr(chosen)))
+    rows = rows.withColumn("granted", granted).withColumn("anything", anything).withColumn("keys", F.when(F.col("anything"), F.expr(chosen)))
     rows = rows.withColumn("found", F.when(F.size("keys") > 0, found).otherwise(F.expr(none)))
 
     def words_before(text):  # every word is followed by one space and the text starts with one
@@ -220,7 +225,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     # each word gets spaces of its own, so phrases that follow each other do not share one
     wide = F.replace("plain", F.lit(" "), F.lit("  "))
-    rows = rows.withColumn("wide", F.when(anything, wide))
+    rows = rows.withColumn("wide", F.when(F.col("anything"), wide))
     count, first, last, labels = F.lit(0), [], [], []
     n_words = F.when(F.length("plain") > 2, words_before(F.col("plain")) - 1).otherwise(0)
     for phrase, label in PHRASES.items():
