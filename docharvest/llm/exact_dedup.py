@@ -61,7 +61,7 @@ def drop_repeated_texts(docs: DataFrame) -> DataFrame:
     repeat both id and text, one stays.  Columns and their order are kept.
     """
     sha = F.sha2(F.coalesce(F.col("text"), F.lit("")), 256)
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), sha.alias("sha")).withColumn("fingerprint", F.xxhash64("sha"))
+    rows = docs.select(F.struct("*").alias("doc"), sha.alias("sha")).withColumn("fingerprint", F.xxhash64("sha"))
     keys = work_table(docs.select("doc_id", sha.alias("sha")), "text-keys").withColumn("fingerprint", F.xxhash64("sha"))
     filter_table, segments = bloom_filter(keys, keys.count(), repeated=True)
     order = F.struct(F.col("doc_id").isNotNull().alias("known"), "doc_id")

@@ -60,7 +60,7 @@ def split_lines(docs: DataFrame, least_length: int = LEAST_LENGTH, least_documen
     dropped = found.groupBy(F.col("doc_id").alias("drop_id"), F.col("text_hash").alias("drop_hash")).agg(
         F.array_sort(F.collect_set("position")).alias("dropped")
     )
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("own_id"), text_hash.alias("own_hash"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("own_id"), text_hash.alias("own_hash"))
     same = F.col("own_id").eqNullSafe(F.col("drop_id")) & (F.col("own_hash") == F.col("drop_hash"))
     return rows.join(dropped, same, "left").select("doc", F.split(F.coalesce("doc.text", F.lit("")), "\n").alias("lines"), "dropped")
 

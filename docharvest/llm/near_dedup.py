@@ -277,7 +277,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest doc_id; columns are kept."""
     dropped = near_duplicate_groups(docs, words, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(work_table(dropped, "near-dropped"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(work_table(dropped, "near-dropped"), "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,7 +37,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS
 def keep_good(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> DataFrame:
     """The rows of ``docs`` that the classifier accepts, with their columns; one pass, no shuffle."""
     model = quality_model(docs, labels, per_class)
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("text").alias("text"))
+    rows = docs.select(F.struct("*").alias("doc"), F.col("text").alias("text"))
     return model.score(rows).where(F.get("probabilities", F.lit(1)) >= ACCEPTED).select("doc.*")
 
 

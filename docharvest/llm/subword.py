@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from docharvest.llm.common import NOT_SPACE, mix, prefix_sums, span_hash, text_blocks, word_spans
 
@@ -37,7 +38,11 @@ def _features(data: np.ndarray, offsets: np.ndarray):
     n = max(0, len(data) - 2)
     wide = data.astype(np.uint32)
     code = (wide[:n] | (wide[1 : n + 1] << np.uint32(8)) | (wide[2 : n + 2] << np.uint32(16))) * np.uint32(2654435761)
-    yield (code >> np.uint32(15)).astype(np.int32) + 2 * BUCKETS, np.minimum(offsets, n)
+    own = np.ones(n + 2, dtype=bool)
+    for back in (1, 2):  # trigrams that run into the next text belong to neither
+        own[offsets[1:-1][offsets[1:-1] >= back] - back] = False
+    own = own[:n]
+    yield (code[own] >> np.uint32(15)).astype(np.int32) + 2 * BUCKETS, np.concatenate([[0], np.cumsum(own)])[np.minimum(offsets, n)]
 
 
 def _examples(batches):
@@ -120,21 +125,27 @@ class SubwordClassifier:
         self.weights, self.bias = vectors @ output, bias
         return self
 
-    def score(self, rows: DataFrame, text: str = "text") -> DataFrame:
-        """``rows`` with column ``text`` replaced by ``probabilities``, one per class; null and empty texts get the bias alone."""
+    def score(self, rows: DataFrame, text: str = "text", rate=None) -> DataFrame:
+        """``rows`` with column ``text`` replaced by ``probabilities``, one per class; null and empty texts get the bias alone.
+
+        With ``rate``, a function of the matrix of probabilities, column ``rate`` with its numbers takes their place.
+        """
         kept = [c for c in rows.columns if c != text]
         model = rows.sparkSession.sparkContext.broadcast((self.weights, self.bias))
-        schema = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept)
+        added = T.StructField("rate", T.DoubleType()) if rate else T.StructField("probabilities", T.ArrayType(T.DoubleType()))
 
         def run(batches):
             weights, bias = model.value
             for batch in batches:
                 found = [probabilities(data, offsets, weights, bias) for _, _, data, offsets in text_blocks(batch.column(text))]
                 flat = np.concatenate(found).astype(np.float64) if found else np.zeros((0, len(bias)))
-                scores = pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * len(bias), pa.array(flat.ravel()))
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), scores], names=[*kept, "probabilities"])
+                if rate:
+                    scores = pa.array(rate(flat), pa.float64())
+                else:
+                    scores = pa.ListArray.from_arrays(np.arange(len(flat) + 1, dtype=np.int32) * len(bias), pa.array(flat.ravel()))
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), scores], names=[*kept, added.name])
 
-        return rows.mapInArrow(run, f"{schema}, probabilities array<double>")
+        return rows.mapInArrow(run, T.StructType([*(rows.schema[c] for c in kept), added]))
 
 
 def probabilities(data: np.ndarray, offsets: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:

@@ -11,7 +11,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from docharvest.llm import exact_dedup, html_text, language_model, licenses, mixing, near_dedup, packing, quality, topk, toxicity
+from docharvest.llm import exact_dedup, html_text, language_model, licenses, mixing, near_dedup, packing, quality, subword, topk, toxicity
+from docharvest.llm.common import text_blocks
 
 DOCS = "doc_id bigint, text string, lang string, fingerprint string, row int, sha string, component string"
 WORDS = [a + b for a in ("ba", "ce", "di", "fo", "gu", "ha", "ji", "ko") for b in ("ran", "sel", "tim", "von", "wux", "zed", "pla", "que")]
@@ -133,6 +134,44 @@ def test_quality_learns_from_labels_and_ranks_unseen_texts(spark, odd):
     assert [r.score for r in quality.score_quality(odd, labels.limit(0)).collect()] == [0.5] * len(ODD)
 
 
+def test_scores_depend_on_their_own_text_only():
+    """Made-up texts, some empty or shorter than a trigram, in two orders."""
+    random = np.random.default_rng(8)
+    weights, bias = random.normal(size=(subword.KINDS * subword.BUCKETS, 2)).astype(np.float32), np.zeros(2, np.float32)
+    texts = ["", "a", "ab", "abc", *(sentence(random, n) for n in (1, 2, 5, 9)), "", "été"]
+
+    def scores(order):
+        (_, _, data, offsets), = text_blocks(pa.array([texts[i] for i in order]))
+        return dict(zip(order, subword.probabilities(data, offsets, weights, bias)[:, 1].tolist()))
+
+    there, back = scores(range(len(texts))), scores(range(len(texts))[::-1])
+    assert all(abs(there[i] - back[i]) < 1e-9 for i in there)
+
+
+AWKWARD = "doc_id bigint, text string, lang string, `a b:c` string, `d.e` int, mix_copy int, rate string, doc string"
+
+
+def test_stages_keep_columns_with_awkward_names(spark):
+    random = np.random.default_rng(5)
+    rows = [(i, sentence(random, 40) if i % 2 else "x! " * 40, "en", "p", i, 2, "q", "r") for i in range(200)] + [(None, None, None, None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, AWKWARD)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, quality int")
+    good = quality.keep_good(docs, labels)
+    mixed = mixing.mix_documents(docs, mixing.language_labels(docs))
+    assert good.schema == docs.schema and mixed.schema == docs.schema
+    assert {tuple(r) for r in good.collect()} == {r for r in rows if r[0] is not None and r[0] % 2}
+    assert {tuple(r) for r in mixed.collect()} == set(rows)
+
+
+def test_overlapping_domains_lose_no_document():
+    """Probabilities of made-up documents: nearly all texts look like the first domain, of which little is wanted."""
+    p = np.array([[0.99, 0.01]] * 50 + [[0.6, 0.4]] * 50 + [[0.02, 0.98]] * 5)
+    misses = [np.array([0.9, -0.5])] * 30
+    rates = mixing._rates(p, misses, np.array([True, True]))
+    assert rates.min() >= 1
+    assert mixing._rates(p, misses, np.array([False, True]))[:50].max() == 0
+
+
 def test_mix_reaches_its_targets(spark, odd, empty):
     random = np.random.default_rng(6)
     texts = [(i, " ".join(("le" if i % 4 else "the") + w for w in random.choice(WORDS, 50))) for i in range(800)]
