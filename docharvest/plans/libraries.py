@@ -421,9 +421,10 @@ def runtime_page_download(spark: SparkSession, root: str, store=None, transport=
     base = store or lasting_dir(spark, "runtime_pages", root)
     found = download_runtime_pages(spark, root, f"{base}/snapshots", transport)
     run = max(committed_versions(spark, f"{base}/outcomes"), default=-1) + 1
-    # a page that this store has taken in is "skipped" from then on, which does not replace "stored"
-    ranked = found.select(*OUTCOME_COLUMNS, (F.col("outcome") == "stored").alias("taken"), F.lit(run).alias("run"))
-    known = upsert(spark, f"{base}/outcomes", ranked, keys=["site_id", "target_url"], order=["taken", "run"])
+    # a page whose file this store has taken in is "skipped" from then on, which replaces no earlier outcome
+    asked, taken = (F.col("outcome") != "skipped").alias("asked"), (F.col("outcome") == "stored").alias("taken")
+    ranked = found.select(*OUTCOME_COLUMNS, asked, taken, F.lit(run).alias("run"))
+    known = upsert(spark, f"{base}/outcomes", ranked, keys=["site_id", "target_url"], order=["asked", "taken", "run"])
     return known.join(found.select("site_id", "target_url"), ["site_id", "target_url"], "left_semi").select(*OUTCOME_COLUMNS)
 
 

@@ -16,10 +16,10 @@ def files_of(folder):
 
 @pytest.mark.parametrize("job", [snapshots.snapshot_ingest, snapshots.daily_page_download, libraries.runtime_page_download])
 def test_second_run_stores_nothing_and_reports_the_same(spark, scratch, job):
-    first = {tuple(r) for r in job(spark, tables("sf0.001"), scratch).collect()}
+    first = {tuple(r) for r in job(spark, tables("sf0.01"), scratch).collect()}
     files = files_of(scratch)
     assert first and files
-    assert {tuple(r) for r in job(spark, tables("sf0.001"), scratch).collect()} == first
+    assert {tuple(r) for r in job(spark, tables("sf0.01"), scratch).collect()} == first
     assert files_of(scratch) == files
 
 
