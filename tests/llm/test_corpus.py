@@ -327,12 +327,13 @@ def test_automaton_is_a_distribution_from_every_state():
     assert model.walk(np.array([1]), np.array([0]))[0] > model.single[1]
 
 
-@pytest.mark.parametrize("words, pairs", [(1000, 5000), (1000, 50), (20, 10), (1, 1)])
-def test_every_pair_counts_however_few_the_automaton_holds(spark, monkeypatch, words, pairs):
+@pytest.mark.parametrize("words, bucket_bytes, block_bytes", [(1000, 1 << 20, 1 << 20), (1000, 500, 100), (20, 100, 300), (1, 10, 1)])
+def test_every_pair_counts_however_texts_are_split(spark, monkeypatch, words, bucket_bytes, block_bytes):
     import zlib
 
     monkeypatch.setattr(language_model, "HELD_WORDS", words)
-    monkeypatch.setattr(language_model, "HELD_PAIRS", pairs)
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(language_model, "text_blocks", lambda column: text_blocks(column, block_bytes))
     random = np.random.default_rng(11)
     texts = [(i, " ".join(f"w{int(n)}" for n in random.zipf(1.5, 20) % 90)) for i in range(60)]
     got = {r.doc_id: r for r in language_model.score_texts(documents(spark, texts)).collect()}
