@@ -15,6 +15,7 @@ from docharvest.functions.columns import decode_body, is_success, utc_date
 from docharvest.operators.ranking import previous_within
 from docharvest.operators.tables import upsert
 from docharvest.session import run_dir
+from docharvest.sources.fetch_log import fetch_log
 from docharvest.sources.fetches import failure_reason, latest_by
 from docharvest.sources.tables import read_table
 
@@ -54,9 +55,7 @@ def successful_fetches(spark: SparkSession, root: str, policy="skip", quarantine
 
 def fetch_failures(spark: SparkSession, root: str) -> DataFrame:
     """Every unsuccessful fetch with a coded reason (no_response, empty_body, http_<status>)."""
-    fetches = read_table(spark, root, "page_fetches")
-    failed = fetches.where(F.col("status").isNull() | ~is_success())
-    rows = failed.select(
+    rows = fetch_log(spark, root).where("NOT ok").select(
         "fetch_id", "site_id", "url", "fetched_at", "status", "error", failure_reason().alias("reason")
     )
     return rows.dropDuplicates(["fetch_id"])
@@ -68,11 +67,9 @@ def fetch_retry_plan(spark: SparkSession, root: str, base_seconds=60, max_second
     ``attempts`` counts the failures in a row up to the last fetch; the wait
     doubles with each, from ``base_seconds`` to at most ``max_seconds``.
     """
-    fetches = read_table(spark, root, "page_fetches")
-    ok = F.coalesce(is_success(), F.lit(False))
     passing = F.col("reason").isin("no_response", "empty_body", "http_408", "http_429") | F.col("reason").rlike("^http_5[0-9][0-9]$")
     rows = distinct_fetches(
-        fetches.withColumn("reason", F.when(~ok, failure_reason())), ["fetch_id", "site_id", "url", "fetched_at", "reason"]
+        fetch_log(spark, root).withColumn("reason", F.when(~F.col("ok"), failure_reason())), ["fetch_id", "site_id", "url", "fetched_at", "reason"]
     ).withColumn("retry", F.coalesce(passing, F.lit(False)))
     place = F.struct("fetched_at", "fetch_id")
     last = F.max_by(F.struct("site_id", "fetch_id", "fetched_at", "reason", "retry"), place)
@@ -152,15 +149,12 @@ def lower_median(df: DataFrame, keys, value) -> DataFrame:
 
 def site_fetch_health(spark: SparkSession, root: str) -> DataFrame:
     """Daily fetch outcomes per site and the lower median response time."""
-    fetches = read_table(spark, root, "page_fetches")
-    rows = distinct_fetches(
-        fetches.select("fetch_id", "site_id", "fetched_at", "status", "elapsed_ms", F.col("content").isNotNull().alias("has_body")),
-        ["fetch_id", "site_id", "fetched_at", "status", "elapsed_ms", "has_body"],
-    ).withColumn("day", utc_date("fetched_at"))
+    rows = distinct_fetches(fetch_log(spark, root), ["fetch_id", "site_id", "fetched_at", "status", "elapsed_ms", "ok"])
+    rows = rows.withColumn("day", utc_date("fetched_at"))
     status = F.col("status")
     counts = rows.groupBy("site_id", "day").agg(
         F.count("*").alias("fetches"),
-        F.count_if((status == 200) & F.col("has_body")).alias("ok"),
+        F.count_if("ok").alias("ok"),
         F.count_if(status.between(400, 499)).alias("client_errors"),
         F.count_if(status.between(500, 599)).alias("server_errors"),
         F.count_if(status.isNull()).alias("no_response"),

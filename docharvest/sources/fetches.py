@@ -68,9 +68,9 @@ def latest_pages(fetches: DataFrame, keys="url", kinds=None, with_text=True) ->
 
 
 def failure_reason() -> F.Column:
-    """Coded reason for an unsuccessful fetch."""
+    """Coded reason for an unsuccessful fetch, by its status alone: an answer 200 fails only without a body."""
     return (
         F.when(F.col("status").isNull(), F.lit("no_response"))
-        .when((F.col("status") == 200) & F.col("content").isNull(), F.lit("empty_body"))
+        .when(F.col("status") == 200, F.lit("empty_body"))
         .otherwise(F.concat(F.lit("http_"), F.col("status").cast("string")))
     )
