@@ -140,28 +140,32 @@ def _top(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _with_bars(query_blocks: DataFrame, bars: DataFrame | None, k: int) -> DataFrame:
-    """Add to every query block the score that each of its queries has to reach, minus infinity where k are not found yet."""
-    if bars is None:
-        def run(batches):
-            for batch in batches:
-                least = [np.full(len(i) // 8, -np.inf).tobytes() for i in batch.column("query_ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.binary())], names=[*batch.schema.names, "least"])
+WAITING = "query_block bigint, query_ids binary, queries binary, least binary, shortest double"
 
-        return query_blocks.mapInArrow(run, "query_block bigint, query_ids binary, queries binary, least binary")
+
+def _with_bars(query_blocks: DataFrame, bars: DataFrame) -> DataFrame:
+    """Add to every query block the score that each of its queries has to reach, minus infinity where k are not found yet.
+
+    ``shortest``: vectors below this length reach none of these scores.
+    """
 
     def fill(batches):
         for batch in batches:
-            out = []
-            for ids, known in zip(batch.column("query_ids").to_pylist(), batch.column("known").to_pylist()):
+            out, shortest = [], []
+            for ids, queries, known in zip(*(batch.column(c).to_pylist() for c in ("query_ids", "queries", "known"))):
                 table = {x["query_id"]: x["score"] for x in known or []}
-                out.append(np.array([table.get(i, -np.inf) for i in np.frombuffer(ids, np.int64).tolist()]).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(3)] + [pa.array(out, pa.binary())], names=["query_block", "query_ids", "queries", "least"])
+                least = np.array([table.get(i, -np.inf) for i in np.frombuffer(ids, np.int64).tolist()])
+                size = np.sqrt((np.frombuffer(queries).reshape(len(least), -1) ** 2).sum(axis=1))
+                bound = np.where(least > 0, np.inf, -np.inf)  # of queries without a length, whose products are all 0
+                shortest.append(np.divide(least, size, out=bound, where=size > 0).min())
+                out.append(least.tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(i) for i in range(3)), pa.array(out, pa.binary()), pa.array(shortest, pa.float64())],
+                names=["query_block", "query_ids", "queries", "least", "shortest"],
+            )
 
     known = bars.groupBy("query_block").agg(F.collect_list(F.struct("query_id", "score")).alias("known"))  # one entry for each query of a block
-    return query_blocks.join(known, "query_block", "left").select("query_block", "query_ids", "queries", "known").mapInArrow(
-        fill, "query_block bigint, query_ids binary, queries binary, least binary"
-    )
+    return query_blocks.join(known, "query_block", "left").select("query_block", "query_ids", "queries", "known").mapInArrow(fill, WAITING)
 
 
 def exact_top_k(vectors: DataFrame, is_query, k: int = 20, scale: int = 64) -> DataFrame:
@@ -186,17 +190,13 @@ def exact_top_k(vectors: DataFrame, is_query, k: int = 20, scale: int = 64) -> D
         chosen.mapInArrow(_blocks(width, QUERY_ROWS), BLOCK).select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")),
         "query-blocks",
     )
-    names = queries.select("query_block")
 
-    def search(part: DataFrame, query_blocks: DataFrame) -> DataFrame:
-        """Meet every block of ``part`` with every block of queries, joined by the number of the query block."""
-        numbers = names.agg(F.collect_list("query_block").alias("query_blocks"))
-        pairs = part.join(numbers).withColumn("query_block", F.explode("query_blocks")).join(query_blocks, "query_block")
+    def search(pairs: DataFrame) -> DataFrame:
         return pairs.select("longest", "ids", "vectors", "query_ids", "queries", "least").mapInArrow(_search(width, k, axes), FOUND)
 
-    first = blocks.orderBy(F.desc("longest"), "block").limit(1).select("block")
-    longest = blocks.join(F.broadcast(first), "block")
-    leaders = work_table(_top(search(longest, _with_bars(queries, None, k)), k), "longest-found")
+    first = blocks.orderBy(F.desc("longest"), "block").limit(1)  # one block of bounded size, sent to all queries
+    no_bars = queries.select("query_block").limit(0).select("query_block", F.lit(0).alias("query_id"), F.lit(0).alias("score"))
+    leaders = work_table(_top(search(_with_bars(queries, no_bars).join(F.broadcast(first))), k), "longest-found")
     places = queries.select("query_block", F.col("query_ids"))
     bars = leaders.where(F.col("rank") == k).select("query_id", "score")
 
@@ -207,7 +207,11 @@ def exact_top_k(vectors: DataFrame, is_query, k: int = 20, scale: int = 64) -> D
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), block)), pa.array(ids)], names=["query_block", "query_id"])
 
     bars = places.mapInArrow(members, "query_block bigint, query_id bigint").join(bars, "query_id")
-    others = search(blocks.join(F.broadcast(first), "block", "left_anti"), _with_bars(queries, bars, k))
+    waiting = work_table(_with_bars(queries, bars), "queries-with-bars")
+    others = blocks.join(F.broadcast(first.select("block")), "block", "left_anti")
+    # pairs of blocks are chosen by their numbers and lengths alone; then queries, the fewer rows, go to the vectors
+    pairs = others.select("block", "longest").join(waiting.select("query_block", "shortest"), F.col("longest") * (1 + 1e-12) >= F.col("shortest"))
+    others = search(pairs.select("block", "query_block").join(waiting, "query_block").join(others, "block"))
     return _top(leaders.select("query_id", "vec_id", "score").union(others), k).select("query_id", "rank", "vec_id", "score")
 
 
