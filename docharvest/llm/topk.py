@@ -179,11 +179,12 @@ def exact_top_k(vectors: DataFrame, is_query, k: int = 20, scale: int = 64) -> D
     Fewer than ``k`` partners are all returned.  Other columns are not read.
     """
     rows = work_table(whole_vectors(vectors, scale), "whole-vectors")
-    width = rows.agg(F.coalesce(F.max(F.size("vector")), F.lit(0))).first()[0]
+    width, n = rows.agg(F.coalesce(F.max(F.size("vector")), F.lit(0)), F.count("*")).first()
     if not width:  # no vectors, or only empty ones, which all score 0
         rows, width = rows.withColumn("vector", F.array(F.lit(0.0))), 1
     axes = principal_axes(rows, width)
     sorted_rows = rows.repartitionByRange(F.desc("size"), "vec_id").sortWithinPartitions(F.desc("size"), "vec_id")
+    sorted_rows = sorted_rows.coalesce(n // BLOCK_ROWS + 1)  # joins neighbours, so that many partitions don't mean many small blocks
     blocks = work_table(sorted_rows.select("vec_id", "vector").mapInArrow(_blocks(width, BLOCK_ROWS), BLOCK), "vector-blocks")
     chosen = rows.where(is_query).select("vec_id", "vector")
     queries = work_table(
