@@ -27,7 +27,7 @@ from docharvest.llm.common import read, work_table
 LENGTH = 1024
 END_ID = 2
 SHARD_ROWS = 50_000
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 50_000  # each worker keeps them between tasks; rare pieces in a larger cache cost memory and save no time
 
 # How the byte-level tokenizer splits text before it merges bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
